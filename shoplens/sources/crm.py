@@ -95,3 +95,10 @@ def load_crm_coupon_codes(responses: DataFrame) -> DataFrame:
     return parsed.select("page_id", "profile_id", F.explode_outer("doc.data").alias("c")).select(
         "page_id", "profile_id", F.col("c.attributes.unique_code").alias("unique_code")
     )
+
+
+def profiles_with_coupon_rows(responses: DataFrame) -> DataFrame:
+    """Profiles with at least one successful, valid response holding a non-empty data list."""
+    ok = responses.where((F.col("http_status") == 200) & _valid_json(F.col("body")))
+    parsed = ok.select("profile_id", F.from_json("body", COUPON_PAGE_SCHEMA).alias("doc"))
+    return parsed.where(F.coalesce(F.size("doc.data"), F.lit(-1)) > 0).select("profile_id").distinct()
