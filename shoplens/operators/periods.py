@@ -159,13 +159,18 @@ def report_periods(
 ) -> list[Period]:
     """The current period and, when the mode yields one, its comparison period."""
     s, e = _parse_date(start), _parse_date(last_day)
-    out = [Period(period_id, "current", s, e + ONE_DAY, period_id)]
+    out = [Period(period_id, "current", s, e + ONE_DAY, range_name(s, e))]
     comp = comparison_range(s, e, comparison_mode, **comparison_args)
     if comp is not None:
-        out.append(Period(period_id, "comparison", comp[0], comp[1] + ONE_DAY, period_id))
+        out.append(Period(period_id, "comparison", comp[0], comp[1] + ONE_DAY, range_name(*comp)))
     return out
 
 
+def range_name(first: dt.date, last: dt.date) -> str:
+    """Display name of an inclusive day range, e.g. 'Oct 01, 2024 - Dec 31, 2024'."""
+    return f"{first:%b %d, %Y} - {last:%b %d, %Y}"
+
+
 def preset_periods(as_of: dt.date | str, presets: Sequence[str] = PRESETS) -> list[Period]:
     """One current-role period per preset, named after it."""
     out = []
