@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MONEY
 from shoplens.operators import customers as C
+from shoplens.operators.approx import approx_key_metrics, approx_monthly_unique_customers
 from shoplens.operators.orders import identified_orders, qualifying_orders, with_net_revenue
 from shoplens.operators.periods import (
     PRESETS,
@@ -223,3 +224,20 @@ def run_monthly_key_metrics_history(spark: SparkSession, data_dir: str) -> DataF
         (z("unique_customers") - z("new_customers")).alias("returning_customers"),
         z("net_revenue", "decimal(18,2)").alias("net_revenue"),
     )
+
+
+def run_approx_key_metrics(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    return approx_key_metrics(load_qualifying(spark, data_dir), periods)
+
+
+def run_approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_monthly_unique_customers(load_qualifying(spark, data_dir))
+
+
+def run_new_vs_returning(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """How many customers were new or returning in each period, and the net revenue of each group."""
+    summary = _summary(spark, data_dir, periods)
+    split = C.revenue_split(summary)
+    return C.key_metrics(summary).join(summary.select("period_id", "role", "start", "end_excl", "net"), ["period_id", "role"]).join(
+        split, ["period_id", "role"]
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import wallet as W
 from shoplens.operators.snapshots import upsert
+from shoplens.operators.throttle import throttle_visits
 from shoplens.sinks.outbox import write_json_outbox
 from shoplens.sinks.snapshots import write_and_read, write_version
 from shoplens.sources import crm, shop
@@ -90,3 +91,22 @@ def run_birthday_profile_updates(spark: SparkSession, data_dir: str) -> DataFram
     payloads = W.profile_update_payloads(applied_birthdays(spark, data_dir), load_matches(spark, data_dir))
     path = write_json_outbox(payloads, "crm_profile_outbox")
     return spark.read.schema("user_id bigint, profile_id string, payload string").json(path)
+
+
+def run_crm_coupon_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throttled account visits trigger profile matching and allow-list updates.
+
+    Accepted visits are recorded as a new version; only users with an
+    accepted visit whose profile lookup did not fail are synced, and the
+    grown allow-lists are written as a new coupon version.
+    """
+    accepted = write_and_read(throttle_visits(RawTables(spark, data_dir).account_visits), "accepted_visits")
+    synced_users = accepted.where(F.col("starts_timer")).select("user_id").distinct()
+    matches = load_matches(spark, data_dir).join(synced_users, "user_id", "left_semi")
+    updates = write_and_read(coupon_email_updates(spark, data_dir, matches), "coupon_email_updates")
+    write_coupon_updates(spark, data_dir, updates)
+    return updates.select("coupon_id", "code", "new_emails")
+
+
+def run_throttle_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return throttle_visits(RawTables(spark, data_dir).account_visits)

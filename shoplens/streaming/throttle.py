@@ -28,7 +28,10 @@ def _throttle_user(ttl_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.drop_duplicates("visit_id")
-        rows["t"] = rows["ts"].astype("datetime64[us, UTC]").astype("int64")
+        ts = pd.to_datetime(rows["ts"])
+        if ts.dt.tz is not None:
+            ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
+        rows["t"] = ts.to_numpy().astype("datetime64[us]").astype("int64")
         rows = rows.sort_values(["t", "visit_id"], kind="stable")
         last = int(state.get[0]) if state.exists and state.get[0] is not None else None
         keep = []
