@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import keyed_code
-from shoplens.session import checkpoint_dir
+from shoplens.session import materialize
 
 MAX_ROUNDS = 16
 
@@ -33,8 +33,6 @@ def assign_unique_codes(
     ``taken_keys`` has one column ``code_key`` of lower-cased codes already in
     use.
     """
-    spark = entities.sparkSession
-    checkpoint_dir(spark)
     taken = taken_keys.select("code_key").distinct()
     pending = entities.select(id_col).distinct().withColumn("attempt", F.lit(0))
     assigned: DataFrame | None = None
@@ -47,12 +45,11 @@ def assign_unique_codes(
             free = free.join(assigned.select("code_key"), "code_key", "left_anti")
         owners = free.groupBy("code_key").agg(F.min(id_col).alias("_owner"))
         winners = free.join(owners, "code_key").where(F.col(id_col) == F.col("_owner")).select(id_col, "code", "code_key")
-        winners = winners.checkpoint(eager=True)
-        assigned = winners if assigned is None else assigned.unionByName(winners).checkpoint(eager=True)
+        winners = materialize(winners)
+        assigned = winners if assigned is None else materialize(assigned.unionByName(winners))
         pending = (
             pending.join(winners.select(id_col), id_col, "left_anti")
             .withColumn("attempt", F.col("attempt") + 1)
-            .checkpoint(eager=True)
         )
         if pending.isEmpty():
             return assigned.select(id_col, "code")

@@ -2,8 +2,8 @@
 
 A window with no partition key sorts every row in a single task. Instead the
 rows are range-partitioned and sorted within partitions, each row records its
-position inside its partition, the staged rows are checkpointed (so the
-partition layout is fixed even if an executor is lost), and a rank is the
+position inside its partition, the staged rows are written once to the
+checkpoint folder (so positions stay fixed even if an executor is lost), and a rank is the
 row's position plus the sizes of all earlier partitions. Only one count per
 partition reaches the driver-side plan, as a broadcast table.
 """
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_dir
+from shoplens.session import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -27,14 +27,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     be deterministic.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (
+    staged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _POS_BITS))
-        .checkpoint(eager=True)
     )
     sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,15 +53,13 @@ def rank_within(
     of rows of the same key in earlier partitions.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_order = [F.col(k).asc() for k in keys] + list(order)
-    staged = (
+    staged = materialize(
         df.repartitionByRange(n, *full_order)
         .sortWithinPartitions(*full_order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     key_cols = list(keys)
     sizes = staged.groupBy(*key_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))

@@ -29,7 +29,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_dir
+from shoplens.session import materialize
 
 TTL_SECONDS = 12 * 3600
 
@@ -92,11 +92,9 @@ def _successors(capable: DataFrame, ttl: int) -> DataFrame:
 
 def timer_starts(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """The chain of timer-starting accepted visits: (user_id, visit_id, t, b)."""
-    spark = visits.sparkSession
-    checkpoint_dir(spark)
     ttl = ttl_seconds * 1_000_000
-    capable = visits.where(F.col("starts_timer")).select("user_id", "visit_id", "t", "b").checkpoint(eager=True)
-    jump = _successors(capable, ttl).checkpoint(eager=True)
+    capable = materialize(visits.where(F.col("starts_timer")).select("user_id", "visit_id", "t", "b"))
+    jump = materialize(_successors(capable, ttl))
 
     # The chain has at most one member per bucket, so its length is bounded
     # by the number of non-empty buckets of the user.
@@ -109,7 +107,7 @@ def timer_starts(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame
         nxt = prev.alias("a").join(prev.alias("c"), F.col("a.next_id") == F.col("c.visit_id"), "left").select(
             F.col("a.visit_id").alias("visit_id"), F.col("c.next_id").alias("next_id")
         )
-        tables.append(nxt.checkpoint(eager=True))
+        tables.append(materialize(nxt))
 
     starts = capable.groupBy("user_id").agg(F.min(F.struct("t", "visit_id")).alias("f")).select(
         F.col("f.visit_id").alias("visit_id")
@@ -119,13 +117,13 @@ def timer_starts(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame
         stepped = reached.join(table, "visit_id", "inner").where(F.col("next_id").isNotNull()).select(
             F.col("next_id").alias("visit_id")
         )
-        reached = reached.unionByName(stepped).distinct().checkpoint(eager=True)
+        reached = materialize(reached.unionByName(stepped).distinct())
     return capable.join(reached, "visit_id", "left_semi")
 
 
 def throttle_visits(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Accepted visits: (user_id, visit_id, ts, starts_timer)."""
-    prepared = prepared_visits(visits, ttl_seconds).checkpoint(eager=True)
+    prepared = materialize(prepared_visits(visits, ttl_seconds))
     ttl = ttl_seconds * 1_000_000
     timers = timer_starts(prepared, ttl_seconds).select(
         "user_id", "b", F.col("visit_id").alias("tid"), F.col("t").alias("tt")

@@ -20,6 +20,7 @@ from shoplens.operators import referrals as R
 from shoplens.operators.snapshots import upsert
 from shoplens.sinks.snapshots import write_and_read, write_version
 from shoplens.sources import shop
+from shoplens.session import materialize
 from shoplens.sources.raw import RawTables
 
 DEFAULT_AMOUNT = Decimal("10")
@@ -93,7 +94,7 @@ def reward_batch(
     key: str = _DEMO_KEY,
 ) -> dict[str, DataFrame]:
     """All outputs of one reward run: rewards, coupons, ledger, order flags and notes."""
-    attributed = attributions(state, status_log).checkpoint(eager=True)
+    attributed = materialize(attributions(state, status_log))
     rewards = R.issue_rewards(attributed, R.taken_code_keys(state.coupons, state.users), amount, issued_at, key)
     flags = R.mark_rewarded_orders(rewards, attributed, amount)
     ledger = R.append_reward_ledger(state.ledger, rewards)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,10 +59,15 @@ def new_version_dir(spark: SparkSession, table: str) -> str:
     return f"{output_root(spark)}/{table}/v-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def materialize(df):
+    """Write ``df`` once under the checkpoint directory and return a DataFrame over the files.
+
+    Cuts the lineage like a reliable checkpoint, but computes the rows only
+    once (an unpersisted eager checkpoint computes them twice). The files live
+    in the shared checkpoint folder, so a lost executor re-reads them instead
+    of recomputing earlier stages.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

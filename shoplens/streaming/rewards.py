@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from shoplens.operators import referrals as R
+from shoplens.session import materialize
 from shoplens.sources.raw import RAW_SCHEMAS
 
 LEDGER_SCHEMA = (
@@ -51,9 +52,7 @@ def reward_batch_writer(
         earlier = read_ledger(spark, ledger_dir, exclude_batch=batch_id)
         fresh = batch.select("order_id", "status").join(earlier.select("order_id"), "order_id", "left_anti")
         triggers = R.trigger_orders(fresh, state.orders)
-        attributed = R.attribute_referrals(triggers, state.order_coupons, state.coupons, state.users).checkpoint(
-            eager=True
-        )
+        attributed = materialize(R.attribute_referrals(triggers, state.order_coupons, state.coupons, state.users))
         taken = R.taken_code_keys(state.coupons, state.users).unionByName(
             earlier.select(F.lower("code").alias("code_key"))
         )
