@@ -7,8 +7,10 @@ timer-starting visit, then the first one more than 12 hours after it, and so
 on; any visit is accepted iff it comes more than 12 hours after the last chain
 member before it.
 
-The batch form never gathers one user's visits in one task (a single user may
-make a large share of all visits):
+The batch form scans each user's visits in one grouped pass while a user has
+at most ``MAX_GROUP_ROWS`` visits. Busier users (one user may make a large
+share of all visits) never gather in one task; their chain is computed as
+follows:
 
 1. Time is cut into 12-hour buckets. Each bucket holds at most one chain
    member, and a visit's blocking timer lies in its own or the previous bucket.
@@ -26,6 +28,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,9 @@ from shoplens.session import materialize
 
 TTL_SECONDS = 12 * 3600
 
+# Users with more visits than this take the distributed chain path.
+MAX_GROUP_ROWS = 200_000
+
 
 def prepared_visits(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Distinct visits with microsecond time, 12-hour bucket and the timer flag."""
@@ -121,9 +128,8 @@ def timer_starts(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame
     return capable.join(reached, "visit_id", "left_semi")
 
 
-def throttle_visits(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """Accepted visits: (user_id, visit_id, ts, starts_timer)."""
-    prepared = materialize(prepared_visits(visits, ttl_seconds))
+def _chain_throttle(prepared: DataFrame, ttl_seconds: int) -> DataFrame:
+    """Accepted visits via buckets and pointer doubling (any number of visits per user)."""
     ttl = ttl_seconds * 1_000_000
     timers = timer_starts(prepared, ttl_seconds).select(
         "user_id", "b", F.col("visit_id").alias("tid"), F.col("t").alias("tt")
@@ -147,3 +153,105 @@ def throttle_visits(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFr
         checked = checked.join(side, ["user_id", "b"], "left")
     accepted = checked.where(~blocked_by(0) & ~blocked_by(1))
     return accepted.select("user_id", "visit_id", "ts", "starts_timer")
+
+
+def make_acceptor(ttl_us: int):
+    """The throttle rule over one user's visits already sorted by (time, id).
+
+    The returned function maps (times, timer flags, running timer) to the
+    accepted mask and the timer after the last visit. The timer chain is
+    walked with a binary-search jump per member (at most one member per 12
+    hours), and each visit is then checked against the last member before it,
+    so the work is vectorised apart from the short chain walk. It is built as
+    a closure so Python workers receive it by value.
+    """
+
+    def accept(t: np.ndarray, starts: np.ndarray, last: int | None = None) -> tuple[np.ndarray, int | None]:
+        t = np.asarray(t, dtype=np.int64)
+        starts = np.asarray(starts, dtype=bool)
+        capable = np.flatnonzero(starts)
+        ct = t[capable]
+        jump = np.searchsorted(ct, ct + ttl_us, side="right")
+        k = 0 if last is None else int(np.searchsorted(ct, last + ttl_us, side="right"))
+        members = []
+        while k < len(ct):
+            members.append(k)
+            k = int(jump[k])
+        positions = capable[members] if members else np.zeros(0, dtype=np.int64)
+        before = np.searchsorted(positions, np.arange(len(t)), side="left") - 1
+        prior = np.where(before >= 0, t[positions[np.maximum(before, 0)]] if len(positions) else 0, -1)
+        has_prior = before >= 0
+        if last is not None:
+            prior = np.where(has_prior, prior, last)
+            has_prior = np.ones(len(t), dtype=bool)
+        keep = ~has_prior | (t > prior + ttl_us)
+        keep[positions] = True
+        new_last = int(t[positions[-1]]) if len(positions) else last
+        return keep, new_last
+
+    return accept
+
+
+OUTPUT_SCHEMA = "user_id long, visit_id long, ts timestamp, starts_timer boolean"
+
+
+def _scan_partitions(ttl_us: int):
+    """Per-partition scan over rows sorted by (user, time, id).
+
+    Arrow batches may cut a user's run, so the trailing user's rows are held
+    back and joined to the next batch; every user is then checked in one
+    vectorised call.
+    """
+    accept = make_acceptor(ttl_us)
+    columns = ["user_id", "visit_id", "ts", "starts_timer"]
+
+    def check(pdf: pd.DataFrame) -> pd.DataFrame:
+        users = pdf["user_id"].to_numpy()
+        t = pdf["t"].to_numpy()
+        starts = pdf["starts_timer"].to_numpy()
+        cuts = np.flatnonzero(users[1:] != users[:-1]) + 1
+        keep = np.zeros(len(users), dtype=bool)
+        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(users)]):
+            keep[lo:hi] = accept(t[lo:hi], starts[lo:hi])[0]
+        return pdf.loc[keep, columns]
+
+    def run(batches):
+        held = None
+        for pdf in batches:
+            if held is not None:
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            users = pdf["user_id"].to_numpy()
+            trailing = users == users[-1]
+            held = pdf[trailing]
+            if (~trailing).any():
+                yield check(pdf[~trailing])
+        if held is not None and not held.empty:
+            yield check(held)
+
+    return run
+
+
+def throttle_visits(
+    visits: DataFrame, ttl_seconds: int = TTL_SECONDS, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Accepted visits: (user_id, visit_id, ts, starts_timer).
+
+    Users with at most ``max_group_rows`` distinct visits are scanned in one
+    pass over user-partitioned, sorted rows (a task never holds more than one
+    user's bounded run at a time beyond its batch); busier users go through
+    the bucketed pointer-doubling path, which spreads one user's visits over
+    many tasks.
+    """
+    prepared = materialize(prepared_visits(visits, ttl_seconds))
+    sizes = prepared.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    hot = materialize(sizes.where(F.col("n") > F.lit(max_group_rows)).select("user_id"))
+    calm = prepared.join(hot, "user_id", "left_anti")
+    n = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = calm.repartition(n, "user_id").sortWithinPartitions("user_id", "t", "visit_id")
+    scanned = ordered.mapInPandas(_scan_partitions(ttl_seconds * 1_000_000), OUTPUT_SCHEMA)
+    if hot.isEmpty():
+        return scanned
+    busy = prepared.join(hot, "user_id", "left_semi")
+    return scanned.unionByName(_chain_throttle(busy, ttl_seconds))

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplens.operators.throttle import TTL_SECONDS
+from shoplens.operators.throttle import OUTPUT_SCHEMA, TTL_SECONDS, make_acceptor
 from shoplens.sources.raw import RAW_SCHEMAS
 
-OUTPUT_SCHEMA = "user_id long, visit_id long, ts timestamp, starts_timer boolean"
 STATE_SCHEMA = "last_timer_us long"
 
 
 def _throttle_user(ttl_us: int):
+    accept = make_acceptor(ttl_us)
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.drop_duplicates("visit_id")
@@ -34,12 +35,7 @@ def _throttle_user(ttl_us: int):
         rows["t"] = ts.to_numpy().astype("datetime64[us]").astype("int64")
         rows = rows.sort_values(["t", "visit_id"], kind="stable")
         last = int(state.get[0]) if state.exists and state.get[0] is not None else None
-        keep = []
-        for t, starts in zip(rows["t"].tolist(), rows["starts_timer"].tolist()):
-            ok = last is None or t > last + ttl_us
-            keep.append(ok)
-            if ok and starts:
-                last = t
+        keep, last = accept(rows["t"].to_numpy(), rows["starts_timer"].to_numpy(), last)
         if last is not None:
             state.update((last,))
         out = rows.loc[keep, ["user_id", "visit_id", "ts", "starts_timer"]]

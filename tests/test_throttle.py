@@ -43,9 +43,10 @@ def test_hand_example(spark):
     start = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     hours = [0, 1, 7, 12, 14, 25, 27]
     rows = [(5, i + 1, start + dt.timedelta(hours=h), h == 0) for i, h in enumerate(hours)]
-    got = throttle_visits(_frame(spark, rows)).collect()
-    assert sorted(r.visit_id for r in got) == [1, 2, 5, 7]
-    assert {r.visit_id: r.starts_timer for r in got} == {1: False, 2: True, 5: True, 7: True}
+    for bound in (1_000, 2):
+        got = throttle_visits(_frame(spark, rows), max_group_rows=bound).collect()
+        assert sorted(r.visit_id for r in got) == [1, 2, 5, 7]
+        assert {r.visit_id: r.starts_timer for r in got} == {1: False, 2: True, 5: True, 7: True}
 
 
 def test_random_visits_match_brute_force(spark):
@@ -65,6 +66,9 @@ def test_random_visits_match_brute_force(spark):
     expected = brute_force([(u, v, ts, bool(f)) for u, v, ts, f in rows])
     got = {r.visit_id for r in throttle_visits(_frame(spark, rows)).collect()}
     assert got == expected
+    # A tiny group bound sends every busy user through the distributed chain path.
+    chained = {r.visit_id for r in throttle_visits(_frame(spark, rows), max_group_rows=10).collect()}
+    assert chained == expected
 
 
 def test_sample_table_matches_brute_force(spark, sf_dir):
@@ -77,3 +81,22 @@ def test_sample_table_matches_brute_force(spark, sf_dir):
     visits = spark.read.schema(RAW_SCHEMAS["account_visits"]).parquet(os.path.join(sf_dir, "account_visits.parquet"))
     got = {r.visit_id for r in throttle_visits(visits).select("visit_id").collect()}
     assert got == expected
+    chained = {r.visit_id for r in throttle_visits(visits, max_group_rows=1_000).select("visit_id").collect()}
+    assert chained == expected
+
+
+def test_acceptor_carries_the_running_timer():
+    from shoplens.operators.throttle import make_acceptor
+
+    hour = 3_600_000_000
+    accept = make_acceptor(12 * hour)
+    t = [h * hour for h in (0, 1, 7, 12, 14, 25, 27)]
+    keep, last = accept(t, [False, True, True, True, True, True, True])
+    assert keep.tolist() == [True, True, False, False, True, False, True] and last == 27 * hour
+    # split in two batches with the timer carried between them
+    k1, l1 = accept(t[:4], [False, True, True, True])
+    k2, l2 = accept(t[4:], [True, True, True], l1)
+    assert k1.tolist() + k2.tolist() == keep.tolist() and l2 == last
+    # a late visit is checked against the carried timer
+    k3, _ = accept([2 * hour], [True], 1 * hour)
+    assert k3.tolist() == [False]
