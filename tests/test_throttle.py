@@ -66,6 +66,13 @@ def test_random_visits_match_brute_force(spark):
     expected = brute_force([(u, v, ts, bool(f)) for u, v, ts, f in rows])
     got = {r.visit_id for r in throttle_visits(_frame(spark, rows)).collect()}
     assert got == expected
+    # Tiny Arrow batches cut users' runs across batches inside the scan.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small_batches = {r.visit_id for r in throttle_visits(_frame(spark, rows)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert small_batches == expected
     # A tiny group bound sends every busy user through the distributed chain path.
     chained = {r.visit_id for r in throttle_visits(_frame(spark, rows), max_group_rows=10).collect()}
     assert chained == expected
