@@ -235,3 +235,68 @@ SELECT s.month,
        CAST(CASE WHEN coalesce(ident, 0) > 0 THEN net ELSE 0 END AS DECIMAL(18, 2)) AS net_revenue
 FROM spine s LEFT JOIN agg a ON a.month = s.month
 """
+
+# The ten presets as of 2025-01-10 (a Friday), as half-open day ranges.
+_PRESETS_AS_OF_2025_01_10 = """
+, presets AS (
+    SELECT * FROM (VALUES
+        ('today', DATE '2025-01-10', DATE '2025-01-11'),
+        ('yesterday', DATE '2025-01-09', DATE '2025-01-10'),
+        ('week_to_date', DATE '2025-01-06', DATE '2025-01-11'),
+        ('last_week', DATE '2024-12-30', DATE '2025-01-06'),
+        ('month_to_date', DATE '2025-01-01', DATE '2025-01-11'),
+        ('last_month', DATE '2024-12-01', DATE '2025-01-01'),
+        ('quarter_to_date', DATE '2025-01-01', DATE '2025-01-11'),
+        ('last_quarter', DATE '2024-10-01', DATE '2025-01-01'),
+        ('year_to_date', DATE '2025-01-01', DATE '2025-01-11'),
+        ('last_year', DATE '2024-01-01', DATE '2025-01-01')
+    ) AS t(preset, pstart, pend)
+)
+"""
+
+TAG_PERIODS_SQL = ORDERS_CTE + _PRESETS_AS_OF_2025_01_10 + """
+SELECT q.order_id, p.preset AS period_id, p.pstart AS period_start, p.pend AS period_end_excl
+FROM q JOIN presets p ON q.order_ts >= p.pstart AND q.order_ts < p.pend
+"""
+
+PRESET_DASHBOARD_SQL = ORDERS_CTE + _PRESETS_AS_OF_2025_01_10 + """
+, pt AS (
+    SELECT p.preset, p.pstart, q.email, q.net
+    FROM presets p JOIN q ON q.order_ts >= p.pstart AND q.order_ts < p.pend
+),
+pc AS (
+    SELECT pt.preset, count(*) AS all_orders, count(pt.email) AS ident,
+           count(DISTINCT pt.email) AS uniq,
+           count(DISTINCT CASE WHEN h.first_ts >= pt.pstart THEN pt.email END) AS new_c,
+           sum(pt.net) FILTER (WHERE pt.email IS NOT NULL) AS net
+    FROM pt LEFT JOIN hist h ON h.email = pt.email GROUP BY pt.preset
+)
+SELECT p.preset, p.pstart AS start, p.pend AS end_excl,
+       CAST(CASE WHEN coalesce(ident, 0) > 0 THEN all_orders ELSE 0 END AS BIGINT) AS total_orders,
+       CAST(CASE WHEN coalesce(ident, 0) > 0 THEN uniq ELSE 0 END AS BIGINT) AS unique_customers,
+       CAST(CASE WHEN coalesce(ident, 0) > 0 THEN new_c ELSE 0 END AS BIGINT) AS new_customers,
+       CAST(CASE WHEN coalesce(ident, 0) > 0 THEN net ELSE 0 END AS DECIMAL(18, 2)) AS net_revenue
+FROM presets p LEFT JOIN pc ON pc.preset = p.preset
+"""
+
+COMPARE_REVENUE_SQL = ORDERS_CTE + """
+, tax_per AS (
+    SELECT p.role, coalesce(sum(t.tax), 0) AS tax
+    FROM periods p LEFT JOIN tagged t ON t.role = p.role AND t.email IS NOT NULL GROUP BY p.role
+),
+m AS (
+    SELECT 'net_revenue' AS metric, role, net AS v FROM per
+    UNION ALL SELECT 'tax', role, tax FROM tax_per
+    UNION ALL SELECT 'new_revenue', role, new_net FROM per
+    UNION ALL SELECT 'returning_revenue', role, ret_net FROM per
+),
+w AS (
+    SELECT metric, max(v) FILTER (WHERE role = 'current') AS cur, max(v) FILTER (WHERE role = 'comparison') AS prev
+    FROM m GROUP BY metric
+)
+SELECT metric, CAST(cur AS DECIMAL(18, 2)) AS current, CAST(prev AS DECIMAL(18, 2)) AS comparison,
+       CASE WHEN metric = 'tax' THEN NULL
+            WHEN prev = 0 THEN (CASE WHEN cur > 0 THEN 100.0 ELSE 0.0 END)
+            ELSE round(CAST((cur - prev) * 100 AS DECIMAL(38, 10)) / prev, 1) END AS change
+FROM w
+"""

@@ -157,3 +157,37 @@ SELECT metric, CAST(cur AS BIGINT) AS current, CAST(prev AS BIGINT) AS compariso
             ELSE round(CAST((cur - prev) * 100 AS DECIMAL(38, 10)) / prev, 1) END AS change
 FROM w
 """
+
+PAYMENT_MIX_HISTORY_SQL = ORDERS_CTE + r"""
+, mq AS (SELECT *, CAST(date_trunc('month', order_ts) AS DATE) AS month FROM q),
+totals AS (SELECT month, count(*) AS all_orders FROM mq GROUP BY month),
+pcm AS (
+    SELECT month, payment_method AS gateway_id, count(*) AS orders FROM mq
+    WHERE email IS NOT NULL AND payment_method IS NOT NULL AND payment_method <> '' GROUP BY ALL
+),
+titled_m AS (
+    SELECT pcm.*, coalesce(g.title, pcm.gateway_id) AS title0
+    FROM pcm LEFT JOIN payment_gateways g ON g.gateway_id = pcm.gateway_id
+),
+folded_m AS (
+    SELECT month,
+           CASE WHEN (contains(lower(title0), 'credit') OR contains(lower(title0), 'debit')
+                      OR contains(lower(title0), 'payplug') OR contains(lower(title0), 'amex')
+                      OR contains(lower(title0), 'american express')
+                      OR contains(lower(gateway_id), 'credit') OR contains(lower(gateway_id), 'debit')
+                      OR contains(lower(gateway_id), 'payplug') OR contains(lower(gateway_id), 'amex')
+                      OR contains(lower(gateway_id), 'american_express'))
+                THEN 'Credit / Debit Card (All Types)' ELSE title0 END AS title,
+           orders
+    FROM titled_m
+)
+SELECT f.month, f.title, CAST(sum(f.orders) AS BIGINT) AS orders,
+       ((2000 * sum(f.orders) + min(t.all_orders)) // (2 * min(t.all_orders))) / 10.0 AS share
+FROM folded_m f JOIN totals t ON t.month = f.month
+GROUP BY f.month, f.title
+"""
+
+PRODUCT_REPORT_SQL = (
+    "WITH compared AS (" + COMPARE_PRODUCTS_SQL + ")\n"
+    + "SELECT *, CAST(row_number() OVER (ORDER BY net_sales DESC, product_id) AS INTEGER) AS rank FROM compared"
+)
