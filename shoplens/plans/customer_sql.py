@@ -300,3 +300,19 @@ SELECT metric, CAST(cur AS DECIMAL(18, 2)) AS current, CAST(prev AS DECIMAL(18,
             ELSE round(CAST((cur - prev) * 100 AS DECIMAL(38, 10)) / prev, 1) END AS change
 FROM w
 """
+
+NEW_VS_RETURNING_SQL = ORDERS_CTE + """
+SELECT p.period_id, p.role,
+       CAST(CASE WHEN ident_orders > 0 THEN all_orders ELSE 0 END AS BIGINT) AS total_orders,
+       CAST(uniq AS BIGINT) AS unique_customers, CAST(new_c AS BIGINT) AS new_customers,
+       CAST(uniq - new_c AS BIGINT) AS returning_customers,
+       pr.pstart AS start, pr.pend AS end_excl,
+       CAST(net AS DECIMAL(18, 2)) AS net,
+       CAST(new_net AS DECIMAL(18, 2)) AS new_net,
+       CAST(ret_net AS DECIMAL(18, 2)) AS returning_net,
+       CASE WHEN net > 0 THEN ((2000 * CAST(new_net * 100 AS HUGEINT) + CAST(net * 100 AS HUGEINT))
+                               // (2 * CAST(net * 100 AS HUGEINT))) / 10.0 ELSE 0 END AS new_share,
+       CASE WHEN net > 0 THEN ((2000 * CAST(ret_net * 100 AS HUGEINT) + CAST(net * 100 AS HUGEINT))
+                               // (2 * CAST(net * 100 AS HUGEINT))) / 10.0 ELSE 0 END AS returning_share
+FROM per p JOIN periods pr ON pr.period_id = p.period_id AND pr.role = p.role
+"""

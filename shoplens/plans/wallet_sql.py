@@ -98,3 +98,49 @@ SELECT u.user_id, c.coupon_id, c.code, c.amount AS old_amount, CAST(10 AS DECIMA
 FROM users u JOIN live l ON l.k = lower(u.referral_code) JOIN coupons c ON c.coupon_id = l.coupon_id
 WHERE u.referral_code IS NOT NULL AND c.amount <> 10
 """
+
+# The throttle as a recursive scan: each user's distinct visits in (ts, id)
+# order, carrying the start of the running 12-hour timer from row to row.
+_THROTTLE_CTE = """
+v AS (
+    SELECT user_id, visit_id, ts, NOT coalesce(profile_lookup_failed, false) AS starts_timer,
+           row_number() OVER (PARTITION BY user_id ORDER BY ts, visit_id) AS rn
+    FROM (SELECT DISTINCT ON (visit_id) * FROM account_visits ORDER BY visit_id)
+),
+scan AS (
+    SELECT user_id, rn, visit_id, ts, starts_timer, true AS accepted,
+           CASE WHEN starts_timer THEN ts END AS timer
+    FROM v WHERE rn = 1
+    UNION ALL
+    SELECT n.user_id, n.rn, n.visit_id, n.ts, n.starts_timer,
+           s.timer IS NULL OR n.ts > s.timer + INTERVAL 12 HOUR,
+           CASE WHEN (s.timer IS NULL OR n.ts > s.timer + INTERVAL 12 HOUR) AND n.starts_timer THEN n.ts ELSE s.timer END
+    FROM scan s JOIN v n ON n.user_id = s.user_id AND n.rn = s.rn + 1
+)
+"""
+
+THROTTLE_VISITS_SQL = "WITH RECURSIVE" + _THROTTLE_CTE + """
+SELECT user_id, visit_id, ts, starts_timer FROM scan WHERE accepted
+"""
+
+BIRTHDAY_PROFILE_UPDATES_SQL = APPLY_BIRTHDAYS_SQL.replace(
+    "SELECT p.user_id, u.birthdate AS old_birthdate, l.new_birthdate",
+    "SELECT p.user_id, p.profile_id, json_object('data', json_object('type', 'profile', 'id', p.profile_id, "
+    "'attributes', json_object('properties', json_object('Compleanno', l.new_birthdate))))::VARCHAR AS payload",
+)
+
+CRM_COUPON_SYNC_SQL = (
+    _MATCH_CTE.replace("WITH pm AS", "WITH RECURSIVE pm AS", 1)
+    + ","
+    + _THROTTLE_CTE
+    + SYNC_COUPON_EMAILS_SQL[len(_MATCH_CTE):]
+    .replace(
+        "FROM matches m JOIN codes c ON c.profile_id = m.profile_id",
+        "FROM matches m JOIN codes c ON c.profile_id = m.profile_id\n"
+        "    JOIN (SELECT DISTINCT user_id FROM scan WHERE accepted AND starts_timer) sy ON sy.user_id = m.user_id",
+    )
+    .replace(
+        "SELECT c.coupon_id, c.code, c.allowed_emails AS old_emails, list_concat(c.allowed_emails, a.add) AS new_emails",
+        "SELECT c.coupon_id, c.code, list_concat(c.allowed_emails, a.add) AS new_emails",
+    )
+)
