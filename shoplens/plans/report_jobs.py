@@ -129,12 +129,13 @@ def product_report(
     spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> tuple[DataFrame, bool]:
     """Named, compared and ranked products; also says whether a comparison exists."""
-    classified = P.classified_orders(materialized_qualifying(spark, data_dir), periods)
-    chosen = P.select_cohort(classified, cohort)
-    named = P.with_product_names(P.product_sales(load_lines(spark, data_dir), chosen), load_products(spark, data_dir))
+    qualifying = materialized_qualifying(spark, data_dir)
+    counts = P.order_counts(qualifying, periods)
+    grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, periods)
+    named = P.with_product_names(P.cohort_sales(grain, counts, cohort), load_products(spark, data_dir))
     current = named.where(F.col("role") == F.lit("current"))
     comparison = named.where(F.col("role") == F.lit("comparison"))
-    comparison_empty = chosen.where(F.col("role") == F.lit("comparison")).isEmpty()
+    comparison_empty = P.cohort_is_empty(counts, cohort, "comparison")
     compared = P.compare_products(current, comparison, comparison_empty)
     return P.rank_products(compared, "net_sales", True), not comparison_empty
 

@@ -69,8 +69,7 @@ def run_payment_mix_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _product_sales(
     spark: SparkSession, data_dir: str, periods: Sequence[Period], cohort: str
 ) -> DataFrame:
-    classified = P.classified_orders(load_qualifying(spark, data_dir), periods)
-    return P.product_sales(load_lines(spark, data_dir), P.select_cohort(classified, cohort))
+    return P.product_sales(load_lines(spark, data_dir), load_qualifying(spark, data_dir), periods, cohort)
 
 
 def run_product_sales(
@@ -107,13 +106,13 @@ def product_comparison(
     spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Current cohort products with comparison values (cohorts recomputed per period)."""
-    classified = P.classified_orders(load_qualifying(spark, data_dir), periods)
-    chosen = P.select_cohort(classified, cohort)
-    sales = P.product_sales(load_lines(spark, data_dir), chosen)
-    named = P.with_product_names(sales, load_products(spark, data_dir))
+    qualifying = load_qualifying(spark, data_dir)
+    counts = P.order_counts(qualifying, periods)
+    grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, periods)
+    named = P.with_product_names(P.cohort_sales(grain, counts, cohort), load_products(spark, data_dir))
     current = named.where(F.col("role") == F.lit("current"))
     comparison = named.where(F.col("role") == F.lit("comparison"))
-    comparison_empty = chosen.where(F.col("role") == F.lit("comparison")).isEmpty()
+    comparison_empty = P.cohort_is_empty(counts, cohort, "comparison")
     return P.compare_products(current, comparison, comparison_empty)
 
 
@@ -127,8 +126,9 @@ def run_product_cohort_matrix(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     current = [p for p in periods if p.role == "current"]
-    classified = P.classified_orders(load_qualifying(spark, data_dir), current)
-    return P.cohort_matrix(load_lines(spark, data_dir), classified)
+    qualifying = load_qualifying(spark, data_dir)
+    grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, current)
+    return P.cohort_matrix(grain, P.order_counts(qualifying, current))
 
 
 # ---------------------------------------------------------------- comparison

@@ -148,9 +148,10 @@ def g2_products(spark):
 
 
 def _product_report(g1_orders, g1_periods, g2_lines, g2_products, cohort):
-    chosen = P.select_cohort(P.classified_orders(g1_orders, g1_periods), cohort)
-    named = P.with_product_names(P.product_sales(g2_lines, chosen), g2_products)
-    empty = chosen.where("role = 'comparison'").isEmpty()
+    counts = P.order_counts(g1_orders, g1_periods)
+    grain = P.customer_product_grain(g2_lines, g1_orders, g1_periods)
+    named = P.with_product_names(P.cohort_sales(grain, counts, cohort), g2_products)
+    empty = P.cohort_is_empty(counts, cohort, "comparison")
     cur, prev = named.where("role = 'current'"), named.where("role = 'comparison'")
     return {r.name: r for r in P.compare_products(cur, prev, empty).collect()}
 
@@ -173,7 +174,7 @@ def test_g2_product_cohorts(g1_orders, g1_periods, g2_lines, g2_products):
 
 def test_unknown_cohort_raises(g1_orders, g1_periods):
     with pytest.raises(ValueError):
-        P.select_cohort(P.classified_orders(g1_orders, g1_periods), "vip")
+        P.cohort_emails(P.order_counts(g1_orders, g1_periods), "vip")
 
 
 @pytest.mark.parametrize(
