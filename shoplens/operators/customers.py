@@ -83,14 +83,20 @@ def period_grain(qualifying: DataFrame, periods: Sequence[Period]) -> DataFrame:
     )
 
 
-def customer_periods(qualifying: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def customer_periods(
+    qualifying: DataFrame,
+    periods: Sequence[Period],
+    grain: DataFrame | None = None,
+    history: DataFrame | None = None,
+) -> DataFrame:
     """Identified (period, email) rows with history columns and the ``is_new`` flag.
 
     A customer is new in a period iff its first qualifying order ever is at or
     after the period start; so every in-period order of a new customer is new.
+    ``grain`` and ``history`` may be passed in when several sections share them.
     """
-    grain = period_grain(qualifying, periods).where(F.col("email").isNotNull())
-    history = first_orders(qualifying)
+    grain = (grain if grain is not None else period_grain(qualifying, periods)).where(F.col("email").isNotNull())
+    history = history if history is not None else first_orders(qualifying)
     joined = grain.join(history, "email", "inner")
     start_ts = F.col("start").cast("timestamp_ntz")
     return joined.withColumn("is_new", F.col("first_ts") >= start_ts)
@@ -109,15 +115,20 @@ def order_count(qualifying: DataFrame, periods: Sequence[Period]) -> DataFrame:
     )
 
 
-def period_summary(qualifying: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def period_summary(
+    qualifying: DataFrame,
+    periods: Sequence[Period],
+    grain: DataFrame | None = None,
+    history: DataFrame | None = None,
+) -> DataFrame:
     """All per-period measures in one row per given period.
 
     ``total_orders_all`` keeps the true count of qualifying orders; the report
     measures treat a period without any identified order as all zeros.
     """
     spark = qualifying.sparkSession
-    grain = period_grain(qualifying, periods)
-    history = first_orders(qualifying)
+    grain = grain if grain is not None else period_grain(qualifying, periods)
+    history = history if history is not None else first_orders(qualifying)
     start_ts = F.col("start").cast("timestamp_ntz")
     with_history = grain.join(history, "email", "left").withColumn(
         "is_new", F.col("email").isNotNull() & (F.col("first_ts") >= start_ts)

@@ -32,6 +32,9 @@ COMPARISON_MODES = ("previous_period", "previous_year", "custom")
 
 ONE_DAY = dt.timedelta(days=1)
 
+# Partition column of the typed order table (first day of the order's month).
+MONTH_PARTITION = "order_month"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -208,6 +211,10 @@ def tag_periods(orders: DataFrame, periods: Sequence[Period], ts_col: str = "ord
     lo_ts = F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz")
     hi_ts = F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz")
     bounded = orders.where((ts >= lo_ts) & (ts < hi_ts))
+    if MONTH_PARTITION in orders.columns:
+        # typed order tables are partitioned by month: prune whole partitions
+        month = F.col(MONTH_PARTITION)
+        bounded = bounded.where((month >= F.lit(lo.replace(day=1))) & (month <= F.lit(hi)))
     table = periods_frame(spark, periods).select("period_id", "role", "start", "end_excl")
     p_start = F.col("start").cast("timestamp_ntz")
     p_end = F.col("end_excl").cast("timestamp_ntz")

@@ -20,10 +20,12 @@ from shoplens.operators.orders import qualifying_orders
 from shoplens.operators.periods import Period
 from shoplens.plans.customer_queries import DEFAULT_PERIODS
 from shoplens.plans.report_queries import load_gateways, load_lines, load_products
+from shoplens.session import materialize
 from shoplens.sinks.csv_reports import csv_line, literal_lines, plain_number, write_report_file
 from shoplens.sinks.snapshots import write_and_read
 from shoplens.sources.raw import RawTables
-from shoplens.sources.shop import ORDER_COLUMNS, build_orders
+from shoplens.operators.periods import MONTH_PARTITION
+from shoplens.sources.shop import ORDER_COLUMNS, build_orders, with_order_month
 
 PERIOD_KEY = ["period_id", "role"]
 
@@ -44,16 +46,22 @@ BUCKET_TEXT = (
 
 
 def materialized_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders written once for this run, filtered to the reportable statuses."""
+    """Typed orders written once for this run (partitioned by month), filtered to the reportable statuses."""
     raw = RawTables(spark, data_dir)
-    typed = write_and_read(build_orders(raw.shop_posts, raw.shop_postmeta).select(*ORDER_COLUMNS), "report_orders")
-    return qualifying_orders(typed)
+    typed = with_order_month(build_orders(raw.shop_posts, raw.shop_postmeta).select(*ORDER_COLUMNS))
+    return qualifying_orders(write_and_read(typed, "report_orders", partition_by=[MONTH_PARTITION]))
 
 
 def customer_sections(qualifying: DataFrame, gateways: DataFrame, periods: Sequence[Period]) -> dict[str, DataFrame]:
-    """Every section of the customer report for the given periods."""
-    summary = C.period_summary(qualifying, periods)
-    customers = C.customer_periods(qualifying, periods)
+    """Every section of the customer report for the given periods.
+
+    The (period, email) grain and the per-email history are computed once and
+    written to the checkpoint folder; every section reads them.
+    """
+    grain = materialize(C.period_grain(qualifying, periods))
+    history = materialize(C.first_orders(qualifying))
+    summary = C.period_summary(qualifying, periods, grain, history)
+    customers = C.customer_periods(qualifying, periods, grain, history)
     mix = M.payment_mix(M.payment_counts(qualifying, periods), gateways)
     return {
         "key_metrics": X.compare_key_metrics(C.key_metrics(summary)),

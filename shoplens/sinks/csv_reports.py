@@ -38,7 +38,7 @@ def literal_lines(spark: SparkSession, section: int, rows: Sequence[Sequence[str
     quotes; use it for the report's first section.
     """
     data = [(section, i, list(r)) for i, r in enumerate(rows)]
-    df = spark.createDataFrame(data, "section int, row int, fields array<string>")
+    df = spark.createDataFrame(data, "section int, row int, fields array<string>").coalesce(1)
     line = F.when(F.size("fields") == 0, F.lit("")).otherwise(
         F.concat_ws(",", F.transform("fields", lambda x: csv_field(x)))
     )

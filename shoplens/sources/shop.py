@@ -111,6 +111,11 @@ ORDER_COLUMNS = (
 )
 
 
+def with_order_month(orders: DataFrame) -> DataFrame:
+    """Adds ``order_month`` (first day of the order's month), the typed table's partition column."""
+    return orders.withColumn("order_month", F.trunc(F.col("order_ts").cast("date"), "month"))
+
+
 def build_order_lines(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """Typed order lines: ``line_item`` rows with an integer ``_product_id``.
 

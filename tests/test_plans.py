@@ -58,3 +58,22 @@ def test_nested_loop_joins_only_against_the_period_table(spark, sf_dir):
     assert tree.count("BroadcastNestedLoopJoin") == tree.count("BroadcastNestedLoopJoin Inner BuildRight") == 1
     text = tree
     assert "CartesianProduct" not in text
+
+
+def test_month_partitions_are_pruned(spark, sf_dir):
+    from shoplens.operators.customers import key_metrics, period_summary
+    from shoplens.operators.orders import qualifying_orders
+    from shoplens.plans.customer_queries import DEFAULT_PERIODS
+    from shoplens.plans.load_jobs import run_build_orders
+    from shoplens.session import output_root
+
+    run_build_orders(spark, sf_dir)
+    root = output_root(spark) + "/orders"
+    jvm = spark.sparkContext._jvm
+    fs_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    version = sorted(str(s.getPath()) for s in fs.listStatus(fs_path))[-1]
+    typed = spark.read.parquet(version)
+    text = plan_text(key_metrics(period_summary(qualifying_orders(typed), DEFAULT_PERIODS)))
+    assert "PartitionFilters: [isnotnull(order_month" in text
+    assert "order_month#" in text and ">= 2024-06-01" in text
