@@ -2,14 +2,16 @@
 
 Each micro-batch takes the newly delivered ``completed`` events, drops orders
 already in the durable reward ledger, attributes the rest against the shop
-tables and appends the rewards to the ledger in a folder named after the
-batch id. A replayed batch overwrites its own folder and excludes it from the
-ledger it checks against, so a restart never rewards an order twice.
+tables and appends the rewards to the ledger in a new folder under the batch
+id. A replayed batch excludes its own batch id from the ledger it checks
+against and recomputes the same rows (codes are keyed hashes), and the ledger
+is read as one row per order, so a restart never rewards an order twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +30,32 @@ LEDGER_SCHEMA = (
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str, exclude_batch: int | None = None) -> DataFrame:
-    """All rewards written so far (optionally without one batch's own folder)."""
+    """All rewards written so far, one row per order (optionally without one batch's folders)."""
+    schema = LEDGER_SCHEMA + ", batch_id long, attempt string"
     try:
-        ledger = spark.read.schema(LEDGER_SCHEMA + ", batch_id long").parquet(ledger_dir)
+        ledger = spark.read.schema(schema).parquet(ledger_dir)
     except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA + ", batch_id long")
+        return spark.createDataFrame([], schema)
     if exclude_batch is not None:
         ledger = ledger.where(F.col("batch_id") != F.lit(exclude_batch))
-    return ledger
+    return ledger.dropDuplicates(["order_id"])
 
 
 def reward_batch_writer(
     spark: SparkSession,
     state,
     ledger_dir: str,
+    outbox_dir: str,
     amount: Decimal | float | int,
     issued_at: dt.datetime,
     key: str,
 ):
-    """The foreachBatch function: attribute, issue and append one micro-batch."""
+    """The foreachBatch function: attribute, issue and append one micro-batch.
+
+    Writes the batch's reward coupons and order flags (with audit notes) under
+    ``outbox_dir`` and its ledger rows under ``ledger_dir``, each in a new folder
+    per batch id and attempt.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = read_ledger(spark, ledger_dir, exclude_batch=batch_id)
@@ -58,13 +67,27 @@ def reward_batch_writer(
         )
         rewards = R.issue_rewards(attributed, taken, amount, issued_at, key)
         notes = R.mark_rewarded_orders(rewards, attributed, amount)
-        out = rewards.join(attributed.select("order_id", "referrer_login"), "order_id").join(
-            notes.select("order_id", "note"), "order_id"
+        out = materialize(
+            rewards.join(attributed.select("order_id", "referrer_login"), "order_id").join(
+                notes.select("order_id", "note"), "order_id"
+            )
+        )
+        # Each attempt writes new folders (nothing is overwritten). Coupons and
+        # flags go first and the ledger last; a replayed batch recomputes the
+        # same rows, and readers keep one row per order.
+        attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        coupons = out.select(
+            "code", "amount", F.lit("fixed_cart").alias("discount_type"), F.lit(True).alias("individual_use"),
+            F.lit(1).alias("usage_limit"), "allowed_emails", "expires_at", "issued_at",
+        )
+        coupons.write.mode("errorifexists").parquet(f"{outbox_dir}/coupons/{attempt}")
+        out.select("order_id", F.lit(True).alias("reward_processed"), "note").write.mode("errorifexists").parquet(
+            f"{outbox_dir}/order_flags/{attempt}"
         )
         (
             out.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")])
-            .write.mode("overwrite")
-            .parquet(f"{ledger_dir}/batch_id={batch_id}")
+            .write.mode("errorifexists")
+            .parquet(f"{ledger_dir}/{attempt}")
         )
 
     return write
@@ -76,6 +99,7 @@ def run_reward_stream(
     state,
     ledger_dir: str,
     checkpoint: str,
+    outbox_dir: str | None = None,
     amount: Decimal | float | int = Decimal("10"),
     issued_at: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
     key: str = "shoplens-demo-key",
@@ -89,7 +113,9 @@ def run_reward_stream(
         .where(F.col("status") == F.lit("completed"))
     )
     query = (
-        events.writeStream.foreachBatch(reward_batch_writer(spark, state, ledger_dir, amount, issued_at, key))
+        events.writeStream.foreachBatch(
+            reward_batch_writer(spark, state, ledger_dir, outbox_dir or ledger_dir + "_outputs", amount, issued_at, key)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
