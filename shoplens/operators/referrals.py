@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MONEY
@@ -180,9 +180,11 @@ def reward_statement(users: DataFrame, coupons: DataFrame, now: dt.datetime) ->
         .when(F.col("expires_at").isNotNull() & (now_ts > F.col("expires_at")), F.lit("EXPIRED"))
         .otherwise(F.lit("AVAILABLE"))
     )
-    # Newest first: the last stored entry gets position 1. Positions count
-    # only the kept entries, so the list is reversed with a per-user rank.
-    ranked = rank_within(kept, ["user_id"], [F.col("pos").desc()], "position")
+    # Newest first: the last stored entry gets position 1, counting kept
+    # entries only. A user's entries all come from one stored list value, so
+    # the per-user window is bounded by the size of that one value.
+    newest_first = Window.partitionBy("user_id").orderBy(F.col("pos").desc())
+    ranked = kept.withColumn("position", F.row_number().over(newest_first).cast("int"))
     return ranked.select(
         "user_id",
         "position",
