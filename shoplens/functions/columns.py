@@ -126,3 +126,10 @@ def keyed_code(key: str, kind: str, entity: Column, attempt: Column, length: int
     # 60 bits of the digest hold about 11.6 base-36 digits, enough for 8.
     digits = F.conv(F.substring(digest, 1, 15), 16, 36)
     return F.upper(F.lpad(F.substring(digits, -length, length), length, "0"))
+
+
+def format_utc(ts: Column, pattern: str, session_time_zone: str) -> Column:
+    """An instant formatted as UTC wall time, whatever the session time zone."""
+    local = ts.cast("timestamp_ntz")
+    utc = F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), local)
+    return F.date_format(utc, pattern)

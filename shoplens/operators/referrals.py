@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import MONEY
+from shoplens.functions.columns import MONEY, format_utc
 from shoplens.operators.codes import assign_unique_codes
 from shoplens.operators.ranking import rank_within
 from shoplens.sources.shop import coupon_lookup
@@ -25,6 +25,10 @@ REFERRAL_CODE_LENGTH = 8
 REWARD_CODE_LENGTH = 6
 
 
+def _session_zone(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
 def amount_text(amount: Decimal | float | int | str) -> str:
     """The amount as a plain number: 10 for 10.00, 7.5 for 7.50."""
     value = Decimal(str(amount)).normalize()
@@ -127,7 +131,10 @@ def issue_rewards(
         F.lit(1).alias("usage_limit"),
         F.array(F.col("referrer_email")).alias("allowed_emails"),
         issued.alias("issued_at"),
-        (issued + F.expr(f"INTERVAL {REWARD_LIFETIME.days} DAYS")).alias("expires_at"),
+        # exact elapsed time, independent of the session time zone's daylight saving
+        F.timestamp_micros(F.unix_micros(issued) + F.lit(int(REWARD_LIFETIME.total_seconds()) * 1_000_000)).alias(
+            "expires_at"
+        ),
     )
 
 
@@ -190,6 +197,8 @@ def reward_statement(users: DataFrame, coupons: DataFrame, now: dt.datetime) ->
         "position",
         "code",
         "amount",
-        F.coalesce(F.date_format("expires_at", "dd MMM yyyy"), F.lit("Lifetime")).alias("expiry_text"),
+        F.coalesce(format_utc(F.col("expires_at"), "dd MMM yyyy", _session_zone(kept)), F.lit("Lifetime")).alias(
+            "expiry_text"
+        ),
         status.alias("status"),
     )

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import format_utc
 from shoplens.sources.crm import BIRTHDAY_PROPERTY
 from shoplens.sources.shop import coupon_lookup
 
@@ -86,7 +87,9 @@ def coupon_wallet(users: DataFrame, coupons: DataFrame, today: dt.date) -> DataF
         "code",
         "discount_type",
         discount.alias("discount_text"),
-        F.date_format("expires_at", "dd/MM/yyyy").alias("expires_text"),
+        format_utc(F.col("expires_at"), "dd/MM/yyyy", users.sparkSession.conf.get("spark.sql.session.timeZone")).alias(
+            "expires_text"
+        ),
         ((F.col("usage_limit") > 0) & (F.col("usage_count") >= F.col("usage_limit"))).alias("fully_used"),
     )
 
