@@ -15,9 +15,9 @@ follows:
 1. Time is cut into 12-hour buckets. Each bucket holds at most one chain
    member, and a visit's blocking timer lies in its own or the previous bucket.
 2. For every timer-capable visit, its successor (the first timer-capable visit
-   more than 12 hours later) is found with windows keyed by (user, bucket),
-   falling back to the first visit of a later bucket with a window over the
-   user's buckets (at most one row per bucket).
+   more than 12 hours later) is found with windows keyed by (user, one-minute
+   slot), falling back to the first visit of a later slot with a window over
+   the user's non-empty slots (one row per slot, bounded by the time span).
 3. The chain from each user's first timer-capable visit is expanded by pointer
    doubling: jump tables for 1, 2, 4, ... steps, each a join on visit id.
 4. Every visit is checked against the chain member of its own and the previous
@@ -40,6 +40,9 @@ TTL_SECONDS = 12 * 3600
 # Users with more visits than this take the distributed chain path.
 MAX_GROUP_ROWS = 200_000
 
+# Slot width of the successor search on the chain path (one minute).
+SLOT_MICROS = 60 * 1_000_000
+
 
 def prepared_visits(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Distinct visits with microsecond time, 12-hour bucket and the timer flag."""
@@ -54,46 +57,60 @@ def prepared_visits(visits: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFr
     )
 
 
-def _successors(capable: DataFrame, ttl: int) -> DataFrame:
-    """(visit_id -> next_id): first timer-capable visit of the user more than ``ttl`` later."""
+def _successors(capable: DataFrame, ttl: int, slot: int = SLOT_MICROS) -> DataFrame:
+    """(visit_id -> next_id): first timer-capable visit of the user more than ``ttl`` later.
+
+    Time is cut into short slots. A query point ``t + ttl`` is answered inside
+    its own slot by a window keyed by (user, slot), or else by the first visit
+    of the next non-empty slot, found with a window over the user's non-empty
+    slots (at most one row per slot, a number bounded by the time span).
+    """
+    data = capable.select(
+        "user_id",
+        F.floor(F.col("t") / F.lit(slot)).alias("s"),
+        "t",
+        F.lit(0).alias("is_query"),
+        F.lit(None).cast("bigint").alias("qid"),
+        F.col("visit_id").alias("did"),
+    )
+    x = F.col("t") + F.lit(ttl)
     queries = capable.select(
         "user_id",
-        (F.col("b") + 1).alias("b"),
-        (F.col("t") + F.lit(ttl)).alias("t"),
+        F.floor(x / F.lit(slot)).alias("s"),
+        x.alias("t"),
         F.lit(1).alias("is_query"),
         F.col("visit_id").alias("qid"),
         F.lit(None).cast("bigint").alias("did"),
     )
-    data = capable.select(
-        "user_id", "b", "t", F.lit(0).alias("is_query"), F.lit(None).cast("bigint").alias("qid"), F.col("visit_id").alias("did")
-    )
     # Descending scan: the nearest data row seen so far is the first one after
     # the query time; a data row at exactly the query time comes after the
     # query in this order and so does not count ("more than").
-    w = Window.partitionBy("user_id", "b").orderBy(
+    w = Window.partitionBy("user_id", "s").orderBy(
         F.col("t").desc(), F.col("is_query").desc(), F.col("did").desc_nulls_first()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = queries.unionByName(data).select(
-        "user_id", "b", "is_query", "qid", F.last("did", ignorenulls=True).over(w).alias("in_next")
+        "user_id", "s", "is_query", "qid", F.last("did", ignorenulls=True).over(w).alias("in_slot")
     )
-    found = scanned.where(F.col("is_query") == 1).select("user_id", F.col("b").alias("qb"), "qid", "in_next")
+    found = scanned.where(F.col("is_query") == 1).select("user_id", F.col("s").alias("qs"), "qid", "in_slot")
 
-    # Fallback: the first timer-capable visit of the first non-empty bucket
-    # at least two buckets after the query's own bucket.
-    firsts = capable.groupBy("user_id", "b").agg(F.min(F.struct("t", "visit_id")).alias("f"))
-    need = found.where(F.col("in_next").isNull()).select("user_id", (F.col("qb") + 1).alias("b")).distinct()
-    wb = Window.partitionBy("user_id").orderBy(F.col("b").desc(), F.col("is_query").asc()).rowsBetween(
+    # Fallback: the first timer-capable visit of the first non-empty slot
+    # after the query's slot.
+    firsts = capable.groupBy("user_id", F.floor(F.col("t") / F.lit(slot)).alias("s")).agg(
+        F.min(F.struct("t", "visit_id")).alias("f")
+    )
+    need = found.where(F.col("in_slot").isNull()).select("user_id", (F.col("qs") + 1).alias("s")).distinct()
+    ws = Window.partitionBy("user_id").orderBy(F.col("s").desc(), F.col("is_query").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     fallback = (
-        firsts.select("user_id", "b", F.lit(0).alias("is_query"), F.col("f.visit_id").alias("fid"))
-        .unionByName(need.select("user_id", "b", F.lit(1).alias("is_query"), F.lit(None).cast("bigint").alias("fid")))
-        .select("user_id", "b", "is_query", F.last("fid", ignorenulls=True).over(wb).alias("later"))
+        firsts.select("user_id", "s", F.lit(0).alias("is_query"), F.col("f.visit_id").alias("fid"))
+        .unionByName(need.select("user_id", "s", F.lit(1).alias("is_query"), F.lit(None).cast("bigint").alias("fid")))
+        .select("user_id", "s", "is_query", F.last("fid", ignorenulls=True).over(ws).alias("later"))
         .where(F.col("is_query") == 1)
-        .select("user_id", (F.col("b") - 1).alias("qb"), "later")
+        .select("user_id", (F.col("s") - 1).alias("qs"), "later")
     )
-    return found.join(fallback, ["user_id", "qb"], "left").select(
-        F.col("qid").alias("visit_id"), F.coalesce("in_next", "later").alias("next_id")
+    return found.join(fallback, ["user_id", "qs"], "left").select(
+        F.col("qid").alias("visit_id"), F.coalesce("in_slot", "later").alias("next_id")
     )
 
 
