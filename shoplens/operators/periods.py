@@ -30,6 +30,21 @@ PRESETS = (
 
 COMPARISON_MODES = ("previous_period", "previous_year", "custom")
 
+# Display names of the presets and comparison modes, as reports print them.
+PRESET_NAMES = {
+    "today": "Today",
+    "yesterday": "Yesterday",
+    "week_to_date": "Week to Date",
+    "last_week": "Last Week",
+    "month_to_date": "Month to Date",
+    "last_month": "Last Month",
+    "quarter_to_date": "Quarter to Date",
+    "last_quarter": "Last Quarter",
+    "year_to_date": "Year to Date",
+    "last_year": "Last Year",
+}
+COMPARISON_NAMES = {"previous_period": "Previous Period", "previous_year": "Previous Year"}
+
 ONE_DAY = dt.timedelta(days=1)
 
 # Partition column of the typed order table (first day of the order's month).
@@ -165,21 +180,33 @@ def report_periods(
     out = [Period(period_id, "current", s, e + ONE_DAY, range_name(s, e))]
     comp = comparison_range(s, e, comparison_mode, **comparison_args)
     if comp is not None:
-        out.append(Period(period_id, "comparison", comp[0], comp[1] + ONE_DAY, range_name(*comp)))
+        name = COMPARISON_NAMES.get(comparison_mode or "", range_name(*comp))
+        out.append(Period(period_id, "comparison", comp[0], comp[1] + ONE_DAY, name))
     return out
 
 
+def preset_report_periods(
+    preset: str, as_of: dt.date | str, comparison_mode: str | None = "previous_period", **comparison_args: object
+) -> list[Period]:
+    """A preset's period (named as reports print it) and its comparison period."""
+    first, last = preset_range(preset, as_of)
+    periods = report_periods(preset, first, last, comparison_mode, **comparison_args)
+    current = periods[0]
+    named = Period(current.period_id, current.role, current.start, current.end_excl, PRESET_NAMES.get(preset, "Month to Date"))
+    return [named, *periods[1:]]
+
+
 def range_name(first: dt.date, last: dt.date) -> str:
-    """Display name of an inclusive day range, e.g. 'Oct 01, 2024 - Dec 31, 2024'."""
-    return f"{first:%b %d, %Y} - {last:%b %d, %Y}"
+    """Display name of a custom inclusive day range, e.g. 'Custom (Oct 01, 2024 - Dec 31, 2024)'."""
+    return f"Custom ({first:%b %d, %Y} - {last:%b %d, %Y})"
 
 
 def preset_periods(as_of: dt.date | str, presets: Sequence[str] = PRESETS) -> list[Period]:
-    """One current-role period per preset, named after it."""
+    """One current-role period per preset, keyed by the preset and carrying its display name."""
     out = []
     for p in presets:
         first, last = preset_range(p, as_of)
-        out.append(Period(p, "current", first, last + ONE_DAY, p))
+        out.append(Period(p, "current", first, last + ONE_DAY, PRESET_NAMES.get(p, "Month to Date")))
     return out
 
 

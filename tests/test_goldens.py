@@ -311,3 +311,14 @@ def test_g5_sync_and_prompts(spark):
     with_codes = spark.createDataFrame([("p-bob",)], "profile_id string")
     prompts = {r.user_id: r.current_birthday for r in W.birthday_prompts(matches, with_codes).collect()}
     assert prompts == {1: "1990-01-01"}
+
+
+def test_period_names():
+    from shoplens.operators.periods import preset_report_periods
+
+    cur, comp = preset_report_periods("last_month", "2024-04-10", "previous_year")
+    assert (cur.name, comp.name) == ("Last Month", "Previous Year")
+    assert (comp.start.isoformat(), comp.last_day.isoformat()) == ("2023-03-01", "2023-03-31")
+    custom = report_periods("c", "2024-10-01", "2024-12-31", "custom", custom_start="2024-01-01", custom_end="2024-01-31")
+    assert custom[0].name == "Custom (Oct 01, 2024 - Dec 31, 2024)"
+    assert custom[1].name == "Custom (Jan 01, 2024 - Jan 31, 2024)"
