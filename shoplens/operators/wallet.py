@@ -42,8 +42,13 @@ def sync_coupon_emails(matches: DataFrame, crm_codes: DataFrame, coupons: DataFr
     shop_coupons = coupon_lookup(coupons, include_trash=True).select("code_key", "coupon_id", "code", "allowed_emails")
     paired = wanted.join(shop_coupons, F.lower(wanted["unique_code"]) == shop_coupons["code_key"], "inner")
     missing = paired.where(~F.array_contains(F.col("allowed_emails"), F.col("email")))
-    grouped = missing.groupBy("coupon_id").agg(F.collect_set("email").alias("add"))
-    changed = grouped.join(shop_coupons.drop("code_key"), "coupon_id", "inner")
+    # code and allow-list depend on the coupon id alone, so they ride along in
+    # the aggregate instead of a second join back to the coupons
+    changed = missing.groupBy("coupon_id").agg(
+        F.first("code").alias("code"),
+        F.first("allowed_emails").alias("allowed_emails"),
+        F.collect_set("email").alias("add"),
+    )
     return changed.select(
         "coupon_id",
         "code",
