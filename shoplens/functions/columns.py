@@ -48,6 +48,7 @@ def parse_long(c: Column | str) -> Column:
 
 
 def parse_int(c: Column | str, default: int | None = None) -> Column:
+    """Integer text as an int (NULL when not a plain integer, or ``default``)."""
     text = _text(c)
     value = F.when(text.rlike(PLAIN_INTEGER), text.try_cast("int"))
     return value if default is None else F.coalesce(value, F.lit(default))
@@ -60,6 +61,7 @@ def parse_truncated_long(c: Column | str) -> Column:
 
 
 def parse_bool_yes(c: Column | str) -> Column:
+    """True iff the text is exactly ``yes``; missing counts as false."""
     return F.coalesce(_text(c) == F.lit("yes"), F.lit(False))
 
 

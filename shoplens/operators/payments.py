@@ -32,6 +32,7 @@ def gateway_counts(identified: DataFrame, group_cols: Sequence[str]) -> DataFram
 
 
 def payment_counts(qualifying: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Identified in-period orders per (period, raw gateway id)."""
     tagged = tag_periods(identified_orders(qualifying), periods)
     return gateway_counts(tagged, PERIOD_KEY)
 

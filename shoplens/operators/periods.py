@@ -214,6 +214,7 @@ PERIOD_SCHEMA = "period_id string, role string, start date, end_excl date, name
 
 
 def periods_frame(spark: SparkSession, periods: Iterable[Period]) -> DataFrame:
+    """The periods as a small DataFrame (one row per period)."""
     rows = [(p.period_id, p.role, p.start, p.end_excl, p.name) for p in periods]
     return spark.createDataFrame(rows, PERIOD_SCHEMA)
 

@@ -38,18 +38,22 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed orders in a reportable status, with the lower-cased email identity."""
     return qualifying_orders(load_orders(spark, data_dir))
 
 
 def run_qualifying_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every completed or processing order of all history with its email identity."""
     return load_qualifying(spark, data_dir).select("order_id", "order_ts", "status", "email")
 
 
 def run_identified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying orders that carry an email, with the email lower-cased."""
     return identified_orders(load_qualifying(spark, data_dir)).select("order_id", "order_ts", "email")
 
 
 def run_net_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross total, summed tax and net revenue of every identified qualifying order."""
     orders = with_net_revenue(identified_orders(load_qualifying(spark, data_dir)))
     return orders.select("order_id", "email", "total", "tax", "net")
 
@@ -57,6 +61,7 @@ def run_net_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_tag_periods(
     spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, presets: Sequence[str] = PRESETS
 ) -> DataFrame:
+    """Each qualifying order labelled with every date preset (as of a day) that contains it."""
     tagged = tag_periods(load_qualifying(spark, data_dir), preset_periods(as_of, presets))
     return tagged.select(
         "order_id",
@@ -73,6 +78,7 @@ def run_tag_comparison(
     last_day: dt.date | str = "2024-12-31",
     mode: str = "previous_period",
 ) -> DataFrame:
+    """Qualifying orders labelled current or comparison for a main range and a comparison mode."""
     periods = report_periods("main", start, last_day, mode)
     tagged = tag_periods(load_qualifying(spark, data_dir), periods)
     return tagged.select(
@@ -86,20 +92,24 @@ def run_tag_comparison(
 def run_cohort_orders(
     spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """A period's identified orders of one cohort (all, new or returning) with in-period counts."""
     return C.cohort_orders(load_qualifying(spark, data_dir), periods, cohort)
 
 
 def run_order_count(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Qualifying orders per period, with or without email."""
     return C.order_count(load_qualifying(spark, data_dir), periods)
 
 
 def run_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first and last qualifying order time and lifetime order count."""
     return C.first_orders(load_qualifying(spark, data_dir)).select("email", "first_ts", "last_ts", "lifetime_orders")
 
 
 def run_new_returning_orders(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Each in-period identified order flagged new or returning by the customer's first order."""
     qualifying = load_qualifying(spark, data_dir)
     tagged = tag_periods(identified_orders(qualifying), periods)
     history = C.first_orders(qualifying).select("email", "first_ts")
@@ -114,26 +124,31 @@ def _summary(spark: SparkSession, data_dir: str, periods: Sequence[Period]) -> D
 
 
 def run_key_metrics(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Total orders and unique, new and returning customers per period."""
     return C.key_metrics(_summary(spark, data_dir, periods))
 
 
 def run_revenue_totals(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Gross revenue, tax and net revenue of identified orders per period."""
     return C.revenue_totals(_summary(spark, data_dir, periods))
 
 
 def run_revenue_split(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Net revenue of new and returning customers per period, with rounded shares."""
     return C.revenue_split(_summary(spark, data_dir, periods))
 
 
 def run_average_order_value(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Net revenue of identified orders over all qualifying orders, per period."""
     return C.average_order_value(_summary(spark, data_dir, periods))
 
 
 def run_customer_insights(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """New and returning customer counts, revenue per customer and shares per period."""
     return C.customer_insights(_summary(spark, data_dir, periods))
 
 
@@ -144,28 +159,33 @@ def _customers(spark: SparkSession, data_dir: str, periods: Sequence[Period]) ->
 def run_customer_revenue(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Net revenue and order count per customer and period, with the new flag."""
     return C.customer_revenue(_customers(spark, data_dir, periods))
 
 
 def run_order_frequency(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """In-period and lifetime order counts of every customer active in a period."""
     return C.order_frequency(_customers(spark, data_dir, periods))
 
 
 def run_lifetime_segments(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Active customers per period bucketed by lifetime order count (eleven buckets)."""
     return C.lifetime_segments(_customers(spark, data_dir, periods))
 
 
 def run_period_segments(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Active customers per period bucketed by in-period order count (eleven buckets)."""
     return C.period_segments(_customers(spark, data_dir, periods))
 
 
 def run_segment_members(
     spark: SparkSession, data_dir: str, min_orders: int = 11, max_orders: int | None = None
 ) -> DataFrame:
+    """Customers with a lifetime order count in [min, max], least recently active first."""
     history = C.first_orders(load_qualifying(spark, data_dir))
     return C.segment_members(history, min_orders, max_orders)
 
@@ -227,10 +247,12 @@ def run_monthly_key_metrics_history(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_approx_key_metrics(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Exact total orders with sketch-estimated unique and new customers per period."""
     return approx_key_metrics(load_qualifying(spark, data_dir), periods)
 
 
 def run_approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct customers per calendar month."""
     return approx_monthly_unique_customers(load_qualifying(spark, data_dir))
 
 

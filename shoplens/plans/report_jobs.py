@@ -109,6 +109,7 @@ def breakdowns(sections: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_stack_breakdowns(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Insights, both histograms and payment mix of both periods in one labelled table."""
     sections = customer_sections(materialized_qualifying(spark, data_dir), load_gateways(spark, data_dir), periods)
     return breakdowns(sections)
 
@@ -149,6 +150,7 @@ def product_report(
 
 
 def run_product_report(spark: SparkSession, data_dir: str, cohort: str = "all") -> DataFrame:
+    """The compared, named and ranked product report, written as a table."""
     report, _ = product_report(spark, data_dir, cohort)
     return write_and_read(report, "product_report")
 

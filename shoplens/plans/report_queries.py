@@ -22,15 +22,18 @@ PERIOD_KEY = ["period_id", "role"]
 
 
 def load_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment gateway registry."""
     return RawTables(spark, data_dir).payment_gateways
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines from the raw order items and their attributes."""
     raw = RawTables(spark, data_dir)
     return build_order_lines(raw.order_line_items, raw.order_line_meta)
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalogue from the raw posts."""
     return build_products(RawTables(spark, data_dir).shop_posts)
 
 
@@ -38,15 +41,18 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_payment_counts(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Identified in-period orders per raw payment gateway id."""
     return M.payment_counts(load_qualifying(spark, data_dir), periods).select(*PERIOD_KEY, "gateway_id", "orders")
 
 
 def run_payment_mix(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Payment methods per period by display title, card gateways folded, ranked by orders."""
     counts = M.payment_counts(load_qualifying(spark, data_dir), periods)
     return M.payment_mix(counts, load_gateways(spark, data_dir))
 
 
 def run_payment_share(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Each payment method's share of all qualifying orders of the period."""
     qualifying = load_qualifying(spark, data_dir)
     mix = M.payment_mix(M.payment_counts(qualifying, periods), load_gateways(spark, data_dir))
     return M.payment_share(mix, C.order_count(qualifying, periods))
@@ -75,6 +81,7 @@ def _product_sales(
 def run_product_sales(
     spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Units and net sales per product for a period's cohort orders."""
     sales = _product_sales(spark, data_dir, periods, cohort)
     return sales.select(*PERIOD_KEY, "product_id", "item_name", "units", "net_sales")
 
@@ -82,6 +89,7 @@ def run_product_sales(
 def run_product_sales_named(
     spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Product sales named from the catalogue (sold name for deleted products)."""
     named = P.with_product_names(_product_sales(spark, data_dir, periods, cohort), load_products(spark, data_dir))
     return named.select(*PERIOD_KEY, "product_id", "name", "units", "net_sales")
 
@@ -98,6 +106,7 @@ def run_rank_products(
     descending: bool = True,
     periods: Sequence[Period] = DEFAULT_PERIODS,
 ) -> DataFrame:
+    """The current period's product report ranked by a measure and direction."""
     current = _current_named(spark, data_dir, periods, "all").select("product_id", "name", "units", "net_sales")
     return P.rank_products(current, measure, descending)
 
@@ -119,12 +128,14 @@ def product_comparison(
 def run_compare_products(
     spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Current cohort products with comparison units, sales and changes."""
     return product_comparison(spark, data_dir, cohort, periods)
 
 
 def run_product_cohort_matrix(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Units and net sales per product for all three cohorts of the current period."""
     current = [p for p in periods if p.role == "current"]
     qualifying = load_qualifying(spark, data_dir)
     grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, current)
@@ -137,10 +148,12 @@ def run_product_cohort_matrix(
 def run_compare_key_metrics(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
+    """Key metrics as rows with current, comparison and percentage change."""
     summary = C.period_summary(load_qualifying(spark, data_dir), periods)
     return X.compare_key_metrics(C.key_metrics(summary))
 
 
 def run_compare_revenue(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+    """Revenue measures as rows with current, comparison and change (none for tax)."""
     summary = C.period_summary(load_qualifying(spark, data_dir), periods)
     return X.compare_revenue(summary)

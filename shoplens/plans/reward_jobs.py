@@ -49,6 +49,7 @@ class ShopState:
 
 
 def load_shop_state(spark: SparkSession, data_dir: str) -> ShopState:
+    """Typed orders, applied coupons, coupons and users from the raw export."""
     raw = RawTables(spark, data_dir)
     return ShopState(
         orders=shop.build_orders(raw.shop_posts, raw.shop_postmeta),
@@ -59,10 +60,12 @@ def load_shop_state(spark: SparkSession, data_dir: str) -> ShopState:
 
 
 def load_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order status log."""
     return RawTables(spark, data_dir).order_status_log
 
 
 def attributions(state: ShopState, status_log: DataFrame) -> DataFrame:
+    """Unprocessed completed orders attributed to their first eligible referral code."""
     triggers = R.trigger_orders(status_log, state.orders)
     return R.attribute_referrals(triggers, state.order_coupons, state.coupons, state.users)
 
@@ -117,6 +120,7 @@ def write_reward_batch(outputs: dict[str, DataFrame]) -> dict[str, str]:
 
 
 def run_issue_referral_codes(spark: SparkSession, data_dir: str, amount: Decimal | float | int = DEFAULT_AMOUNT) -> DataFrame:
+    """New referral codes and coupons for users without one; users and coupons written as new versions."""
     state = load_shop_state(spark, data_dir)
     issued = R.issue_referral_codes(state.users, state.coupons, amount, code_key(spark))
     issued = write_and_read(issued, "referral_codes")
@@ -148,6 +152,7 @@ def run_issue_referral_codes(spark: SparkSession, data_dir: str, amount: Decimal
 
 
 def run_sync_referral_amounts(spark: SparkSession, data_dir: str, amount: Decimal | float | int = DEFAULT_AMOUNT) -> DataFrame:
+    """Referral coupons re-priced to the current amount; coupons written as a new version."""
     state = load_shop_state(spark, data_dir)
     changed = write_and_read(R.sync_referral_amounts(state.users, state.coupons, amount), "referral_repricing")
     repriced = state.coupons.join(changed.select("coupon_id", "new_amount"), "coupon_id", "inner").withColumn(
@@ -158,6 +163,7 @@ def run_sync_referral_amounts(spark: SparkSession, data_dir: str, amount: Decima
 
 
 def run_attribute_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unprocessed completed order attributed to its first eligible referral code."""
     return attributions(load_shop_state(spark, data_dir), load_status_log(spark, data_dir))
 
 
@@ -166,15 +172,18 @@ def _batch(spark: SparkSession, data_dir: str, amount: Decimal | float | int) ->
 
 
 def run_issue_rewards(spark: SparkSession, data_dir: str, amount: Decimal | float | int = DEFAULT_AMOUNT) -> DataFrame:
+    """One reward coupon per attributed order."""
     return _batch(spark, data_dir, amount)["rewards"]
 
 
 def run_append_reward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reward ledger with new rewards appended per referrer, written as a new version."""
     ledger = _batch(spark, data_dir, DEFAULT_AMOUNT)["ledger"]
     return write_and_read(ledger, "reward_ledger")
 
 
 def run_mark_rewarded_orders(spark: SparkSession, data_dir: str, amount: Decimal | float | int = DEFAULT_AMOUNT) -> DataFrame:
+    """Processed flags and audit notes of rewarded orders, written as a new version."""
     flags = _batch(spark, data_dir, amount)["flags"]
     return write_and_read(flags, "order_flags")
 
@@ -188,6 +197,7 @@ def run_reward_batch(spark: SparkSession, data_dir: str, amount: Decimal | float
 
 
 def run_reward_statement(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Each user's earned reward coupons, newest first, with amount, expiry and status."""
     state = load_shop_state(spark, data_dir)
     return R.reward_statement(state.users, state.coupons, now)
 

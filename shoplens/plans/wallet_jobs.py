@@ -19,25 +19,30 @@ DEFAULT_TODAY = dt.date(2024, 12, 1)
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed users from the raw export."""
     raw = RawTables(spark, data_dir)
     return shop.build_users(raw.site_users, raw.site_usermeta)
 
 
 def load_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed coupons from the raw export."""
     raw = RawTables(spark, data_dir)
     return shop.build_coupons(raw.shop_posts, raw.shop_postmeta)
 
 
 def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first CRM profile by email."""
     raw = RawTables(spark, data_dir)
     return W.match_crm_profiles(load_users(spark, data_dir), crm.load_crm_profiles(raw.crm_profile_pages))
 
 
 def run_match_crm_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first CRM profile by email ignoring case."""
     return load_matches(spark, data_dir)
 
 
 def coupon_email_updates(spark: SparkSession, data_dir: str, matches: DataFrame) -> DataFrame:
+    """Coupons whose allow-lists gain the emails of the given matched users."""
     raw = RawTables(spark, data_dir)
     codes = crm.load_crm_coupon_codes(raw.crm_coupon_pages)
     return W.sync_coupon_emails(matches, codes, load_coupons(spark, data_dir))
@@ -53,30 +58,36 @@ def write_coupon_updates(spark: SparkSession, data_dir: str, updates: DataFrame)
 
 
 def run_sync_coupon_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow-lists grown by CRM assignments; coupons written as a new version."""
     updates = write_and_read(coupon_email_updates(spark, data_dir, load_matches(spark, data_dir)), "coupon_email_updates")
     write_coupon_updates(spark, data_dir, updates)
     return updates
 
 
 def run_coupon_wallet(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Each user's listed coupons as of a day, with discount, expiry and fully-used flag."""
     return W.coupon_wallet(load_users(spark, data_dir), load_coupons(spark, data_dir), today)
 
 
 def prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with a CRM profile but no CRM coupon rows."""
     raw = RawTables(spark, data_dir)
     return W.birthday_prompts(load_matches(spark, data_dir), crm.profiles_with_coupon_rows(raw.crm_coupon_pages))
 
 
 def run_birthday_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users to ask for their birthday: a CRM profile and no CRM coupon rows."""
     return prompts(spark, data_dir)
 
 
 def applied_birthdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompted users' last non-empty birthday form post against the stored birthdate."""
     forms = RawTables(spark, data_dir).birthday_forms
     return W.apply_birthdays(load_users(spark, data_dir), prompts(spark, data_dir), forms)
 
 
 def run_apply_birthdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Birthdate changes of prompted users; users written as a new version."""
     applied = write_and_read(applied_birthdays(spark, data_dir), "birthday_changes")
     users = load_users(spark, data_dir)
     updated = users.join(applied.select("user_id", "new_birthdate"), "user_id", "inner").withColumn(
@@ -109,4 +120,5 @@ def run_crm_coupon_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_throttle_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account visits let through by the 12-hour CRM sync throttle."""
     return throttle_visits(RawTables(spark, data_dir).account_visits)

@@ -28,6 +28,7 @@ def csv_field(c: Column) -> Column:
 
 
 def csv_line(*fields: Column) -> Column:
+    """Several fields as one CSV line."""
     return F.concat_ws(",", *[csv_field(f) for f in fields])
 
 

@@ -103,6 +103,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one raw table inside an export folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
