@@ -1,4 +1,4 @@
-"""Column helpers and ranking helpers on small rows the tests build (odd values included)."""
+"""Column helpers and ranking helpers on small rows made up for the tests (malformed values included)."""
 
 from __future__ import annotations
 

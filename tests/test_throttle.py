@@ -1,4 +1,4 @@
-"""The 12-hour sync throttle against a brute-force sequential scan."""
+"""The 12-hour sync throttle against a brute-force sequential scan (generated visits are made up for the tests)."""
 
 from __future__ import annotations
 
