@@ -123,3 +123,36 @@ class RawTables:
         if name in RAW_SCHEMAS:
             return read_raw(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def read_raw_jdbc(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str],
+    table: str | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one raw table straight from the shop database, cast to its declared schema.
+
+    With ``partition_column`` (a numeric id such as ``meta_id``) and bounds,
+    Spark splits the read into ``num_partitions`` range queries so a large
+    attribute table is pulled in parallel instead of through one connection.
+    ``table`` is the database table name when it differs (site prefixes).
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table or name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or 8))
+        )
+    df = reader.load()
+    schema = RAW_SCHEMAS[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
