@@ -322,3 +322,15 @@ def test_period_names():
     custom = report_periods("c", "2024-10-01", "2024-12-31", "custom", custom_start="2024-01-01", custom_end="2024-01-31")
     assert custom[0].name == "Custom (Oct 01, 2024 - Dec 31, 2024)"
     assert custom[1].name == "Custom (Jan 01, 2024 - Jan 31, 2024)"
+
+
+@pytest.mark.parametrize("measure, descending", [("units_change", False), ("prev_net_sales", True), ("units", True)])
+def test_product_ranking_by_any_measure(g1_orders, g1_periods, g2_lines, g2_products, measure, descending):
+    counts = P.order_counts(g1_orders, g1_periods)
+    grain = P.customer_product_grain(g2_lines, g1_orders, g1_periods)
+    named = P.with_product_names(P.cohort_sales(grain, counts, "all"), g2_products)
+    compared = P.compare_products(named.where("role = 'current'"), named.where("role = 'comparison'"), False)
+    ranked = sorted(P.rank_products(compared, measure, descending).collect(), key=lambda r: r.rank)
+    values = [(getattr(r, measure), r.product_id) for r in ranked]
+    keyed = sorted(values, key=lambda v: ((-v[0] if descending else v[0]), v[1]))
+    assert values == keyed and [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
