@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import MONEY
+from shoplens.functions.columns import MONEY, share
 from shoplens.operators import customers as C
 from shoplens.operators.approx import approx_key_metrics, approx_monthly_unique_customers
 from shoplens.operators.orders import identified_orders, qualifying_orders, with_net_revenue
@@ -259,7 +259,18 @@ def run_approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> D
 def run_new_vs_returning(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """How many customers were new or returning in each period, and the net revenue of each group."""
     summary = _summary(spark, data_dir, periods)
-    split = C.revenue_split(summary)
-    return C.key_metrics(summary).join(summary.select("period_id", "role", "start", "end_excl", "net"), ["period_id", "role"]).join(
-        split, ["period_id", "role"]
+    return summary.select(
+        "period_id",
+        "role",
+        "total_orders",
+        "unique_customers",
+        "new_customers",
+        (F.col("unique_customers") - F.col("new_customers")).alias("returning_customers"),
+        "start",
+        "end_excl",
+        "net",
+        "new_net",
+        "returning_net",
+        share(F.col("new_net"), F.col("net")).alias("new_share"),
+        share(F.col("returning_net"), F.col("net")).alias("returning_share"),
     )
