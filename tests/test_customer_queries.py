@@ -38,3 +38,21 @@ def test_matches_reference_sql(spark, duck, sf_dir, run, sql):
     expected_cols = [d[0] for d in expected.description]
     assert df.columns == expected_cols
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
+def test_approximate_counts_are_exact_when_small(spark, duck, sf_dir):
+    approx = {r.role: r for r in Q.run_approx_key_metrics(spark, sf_dir).collect()}
+    exact = {r.role: r for r in Q.run_key_metrics(spark, sf_dir).collect()}
+    for role, a in approx.items():
+        e = exact[role]
+        assert a.total_orders == e.total_orders
+        assert a.approx_unique == float(e.unique_customers) and a.approx_new == float(e.new_customers)
+    monthly = {r.month: r.approx_customers for r in Q.run_approx_monthly_unique_customers(spark, sf_dir).collect()}
+    sql = S.ORDERS_CTE + """
+        SELECT CAST(date_trunc('month', order_ts) AS DATE) AS month, count(DISTINCT email) AS n
+        FROM q WHERE email IS NOT NULL GROUP BY 1
+    """
+    truth = dict(duck.execute(sql).fetchall())
+    assert set(monthly) == set(truth)
+    for month, n in truth.items():
+        assert abs(monthly[month] - n) <= (0 if n < 1000 else 0.05 * n)
