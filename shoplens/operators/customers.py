@@ -314,3 +314,8 @@ def cohort_orders(qualifying: DataFrame, periods: Sequence[Period], cohort: str
     return tagged.join(counts, PERIOD_KEY + ["email"], "inner").select(
         *PERIOD_KEY, "order_id", "email", "orders_in_period"
     )
+
+
+def daily_new_customers(history: DataFrame) -> DataFrame:
+    """Customers per day of their first qualifying order: additive, so any period's new count is a sum of days."""
+    return history.groupBy(F.col("first_ts").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("new_customers"))

@@ -274,3 +274,8 @@ def run_new_vs_returning(spark: SparkSession, data_dir: str, periods: Sequence[P
         share(F.col("new_net"), F.col("net")).alias("new_share"),
         share(F.col("returning_net"), F.col("net")).alias("returning_share"),
     )
+
+
+def run_daily_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers per day (first qualifying order that day), the additive table behind new-customer dashboards."""
+    return C.daily_new_customers(C.first_orders(load_qualifying(spark, data_dir)))

@@ -316,3 +316,7 @@ SELECT p.period_id, p.role,
                                // (2 * CAST(net * 100 AS HUGEINT))) / 10.0 ELSE 0 END AS returning_share
 FROM per p JOIN periods pr ON pr.period_id = p.period_id AND pr.role = p.role
 """
+
+DAILY_NEW_CUSTOMERS_SQL = ORDERS_CTE + """
+SELECT CAST(first_ts AS DATE) AS day, count(*) AS new_customers FROM hist GROUP BY 1
+"""

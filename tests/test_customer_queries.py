@@ -28,6 +28,7 @@ CASES = [
     (Q.run_cohort_orders, S.COHORT_ORDERS_ALL_SQL),
     (Q.run_tag_comparison, S.TAG_COMPARISON_SQL),
     (Q.run_monthly_key_metrics_history, S.MONTHLY_KEY_METRICS_HISTORY_SQL),
+    (Q.run_daily_new_customers, S.DAILY_NEW_CUSTOMERS_SQL),
 ]
 
 
