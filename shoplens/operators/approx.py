@@ -38,14 +38,23 @@ def _days_in_periods(days: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return days.join(keys, (days["day"] >= keys["start"]) & (days["day"] < keys["end_excl"]), "inner")
 
 
-def approx_key_metrics(qualifying: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Exact total orders, estimated unique customers and new customers per period."""
-    spark = qualifying.sparkSession
-    unique = (
-        _days_in_periods(daily_sketches(qualifying), periods)
+def unique_estimates(sketches: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Estimated distinct customers per period from a (day, sketch) table.
+
+    The table can be the output of :func:`daily_sketches` written once by a
+    load job; a dashboard then unions only the days of each period.
+    """
+    return (
+        _days_in_periods(sketches, periods)
         .groupBy(*PERIOD_KEY)
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_unique"))
     )
+
+
+def approx_key_metrics(qualifying: DataFrame, periods: Sequence[Period], sketches: DataFrame | None = None) -> DataFrame:
+    """Exact total orders, estimated unique customers and new customers per period."""
+    spark = qualifying.sparkSession
+    unique = unique_estimates(sketches if sketches is not None else daily_sketches(qualifying), periods)
     firsts = first_orders(qualifying).select(F.col("first_ts").cast("date").alias("day"))
     new = _days_in_periods(firsts, periods).groupBy(*PERIOD_KEY).agg(F.count(F.lit(1)).alias("approx_new"))
     keys = period_keys(spark, periods).select(*PERIOD_KEY)
