@@ -29,15 +29,32 @@ LEDGER_SCHEMA = (
 )
 
 
-def read_ledger(spark: SparkSession, ledger_dir: str, exclude_batch: int | None = None) -> DataFrame:
-    """All rewards written so far, one row per order (optionally without one batch's folders)."""
-    schema = LEDGER_SCHEMA + ", batch_id long, attempt string"
+# The ledger is partitioned by a hash bucket of the order id, so a micro-batch
+# reads only the buckets of the orders it holds.
+LEDGER_BUCKETS = 256
+
+
+def order_bucket(order_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(LEDGER_BUCKETS))
+
+
+def read_ledger(
+    spark: SparkSession, ledger_dir: str, exclude_batch: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    """All rewards written so far, one row per order.
+
+    ``exclude_batch`` leaves out one batch's folders; ``buckets`` restricts the
+    read to those order buckets (whole directories are pruned).
+    """
+    schema = LEDGER_SCHEMA + ", batch_id long, attempt string, order_bucket int"
     try:
         ledger = spark.read.schema(schema).parquet(ledger_dir)
     except AnalysisException:
         return spark.createDataFrame([], schema)
     if exclude_batch is not None:
         ledger = ledger.where(F.col("batch_id") != F.lit(exclude_batch))
+    if buckets is not None:
+        ledger = ledger.where(F.col("order_bucket").isin(buckets))
     return ledger.dropDuplicates(["order_id"])
 
 
@@ -58,12 +75,15 @@ def reward_batch_writer(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_ledger(spark, ledger_dir, exclude_batch=batch_id)
+        # at most LEDGER_BUCKETS values, so the list is small whatever the batch size
+        buckets = [r[0] for r in batch.select(order_bucket(F.col("order_id"))).distinct().collect()]
+        earlier = read_ledger(spark, ledger_dir, exclude_batch=batch_id, buckets=buckets)
         fresh = batch.select("order_id", "status").join(earlier.select("order_id"), "order_id", "left_anti")
         triggers = R.trigger_orders(fresh, state.orders)
         attributed = materialize(R.attribute_referrals(triggers, state.order_coupons, state.coupons, state.users))
+        issued_before = read_ledger(spark, ledger_dir, exclude_batch=batch_id)
         taken = R.taken_code_keys(state.coupons, state.users).unionByName(
-            earlier.select(F.lower("code").alias("code_key"))
+            issued_before.select(F.lower("code").alias("code_key"))
         )
         rewards = R.issue_rewards(attributed, taken, amount, issued_at, key)
         notes = R.mark_rewarded_orders(rewards, attributed, amount)
@@ -85,8 +105,9 @@ def reward_batch_writer(
             f"{outbox_dir}/order_flags/{attempt}"
         )
         (
-            out.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")])
+            out.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")], order_bucket(F.col("order_id")).alias("order_bucket"))
             .write.mode("errorifexists")
+            .partitionBy("order_bucket")
             .parquet(f"{ledger_dir}/{attempt}")
         )
 
