@@ -28,8 +28,6 @@ PRESETS = (
     "last_year",
 )
 
-COMPARISON_MODES = ("previous_period", "previous_year", "custom")
-
 # Display names of the presets and comparison modes, as reports print them.
 PRESET_NAMES = {
     "today": "Today",
