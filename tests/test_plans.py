@@ -74,6 +74,9 @@ def test_month_partitions_are_pruned(spark, sf_dir):
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     version = sorted(str(s.getPath()) for s in fs.listStatus(fs_path))[-1]
     typed = spark.read.parquet(version)
-    text = plan_text(key_metrics(period_summary(qualifying_orders(typed), DEFAULT_PERIODS)))
+    from_typed = key_metrics(period_summary(qualifying_orders(typed), DEFAULT_PERIODS))
+    text = plan_text(from_typed)
     assert "PartitionFilters: [isnotnull(order_month" in text
     assert "order_month#" in text and ">= 2024-06-01" in text
+    # the typed table gives the same report as the raw export
+    assert sorted(map(tuple, from_typed.collect())) == sorted(map(tuple, CQ.run_key_metrics(spark, sf_dir).collect()))
