@@ -191,3 +191,53 @@ PRODUCT_REPORT_SQL = (
     "WITH compared AS (" + COMPARE_PRODUCTS_SQL + ")\n"
     + "SELECT *, CAST(row_number() OVER (ORDER BY net_sales DESC, product_id) AS INTEGER) AS rank FROM compared"
 )
+
+STACK_BREAKDOWNS_SQL = ORDERS_CTE + _PAYMENTS_CTE + """
+, shares AS (
+    SELECT *, CASE WHEN uniq > 0 THEN ((2000 * new_c + uniq) // (2 * uniq)) / 10.0 ELSE 0 END AS new_share FROM per
+),
+insights AS (
+    SELECT period_id, role, 'new' AS label, 1 AS row_order, new_c AS cnt,
+           CASE WHEN new_c > 0 THEN ((2 * CAST(new_net * 100 AS HUGEINT) + new_c) // (2 * new_c)) / 100.0 ELSE 0 END AS rpc,
+           new_share AS share
+    FROM shares
+    UNION ALL
+    SELECT period_id, role, 'returning', 2, uniq - new_c,
+           CASE WHEN uniq - new_c > 0
+                THEN ((2 * CAST(ret_net * 100 AS HUGEINT) + (uniq - new_c)) // (2 * (uniq - new_c))) / 100.0 ELSE 0 END,
+           100 - new_share
+    FROM shares
+),
+buckets AS (
+    SELECT * FROM (VALUES (1, 'new_customers'), (2, 'returning_2'), (3, 'repeat_3'), (4, 'repeat_4'),
+                          (5, 'repeat_5'), (6, 'repeat_6'), (7, 'repeat_7'), (8, 'repeat_8'),
+                          (9, 'repeat_9'), (10, 'repeat_10'), (11, 'loyal_customers')) AS b(k, bucket)
+),
+hist_rows AS (
+    SELECT 'lifetime_segments' AS section, period_id, role, least(lifetime_orders, 11) AS k FROM cust
+    UNION ALL
+    SELECT 'period_segments', period_id, role, least(n, 11) FROM cust
+),
+counted AS (SELECT section, period_id, role, k, count(*) AS c FROM hist_rows GROUP BY ALL),
+active AS (SELECT section, period_id, role, sum(c) AS a FROM counted GROUP BY ALL),
+histograms AS (
+    SELECT a.section, a.period_id, a.role, b.bucket AS label, b.k AS row_order, coalesce(c.c, 0) AS cnt,
+           ((2000 * coalesce(c.c, 0) + a.a) // (2 * a.a)) / 10.0 AS share
+    FROM active a CROSS JOIN buckets b
+    LEFT JOIN counted c ON c.section = a.section AND c.period_id = a.period_id AND c.role = a.role AND c.k = b.k
+),
+payments AS (
+    SELECT f.period_id, f.role, f.title AS label,
+           row_number() OVER (PARTITION BY f.period_id, f.role ORDER BY f.orders DESC, f.method_id) AS row_order,
+           f.orders AS cnt,
+           CASE WHEN p.all_orders > 0 THEN ((2000 * f.orders + p.all_orders) // (2 * p.all_orders)) / 10.0 ELSE 0 END AS share
+    FROM folded f JOIN per p ON p.period_id = f.period_id AND p.role = f.role
+)
+SELECT 'insights' AS section, period_id, role, label, CAST(row_order AS INTEGER) AS row_order, CAST(cnt AS BIGINT) AS count,
+       CAST(rpc AS DECIMAL(18, 2)) AS revenue_per_customer, share
+FROM insights
+UNION ALL
+SELECT section, period_id, role, label, CAST(row_order AS INTEGER), CAST(cnt AS BIGINT), NULL, share FROM histograms
+UNION ALL
+SELECT 'payments', period_id, role, label, CAST(row_order AS INTEGER), CAST(cnt AS BIGINT), NULL, share FROM payments
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.plans import report_jobs as RJ
 from shoplens.plans import report_queries as Q
 from shoplens.plans import report_sql as S
 from tests.compare import assert_same_rows
@@ -18,6 +19,7 @@ CASES = [
     (Q.run_compare_products, S.COMPARE_PRODUCTS_SQL),
     (Q.run_product_cohort_matrix, S.PRODUCT_COHORT_MATRIX_SQL),
     (Q.run_compare_key_metrics, S.COMPARE_KEY_METRICS_SQL),
+    (RJ.run_stack_breakdowns, S.STACK_BREAKDOWNS_SQL),
 ]
 
 
