@@ -1,5 +1,6 @@
 """Reference SQL for the payment and product queries, for cross-checking in DuckDB."""
 
+from shoplens.plans.customer_sql import COMPARE_REVENUE_SQL as CUSTOMER_SQL_COMPARE_REVENUE
 from shoplens.plans.customer_sql import ORDERS_CTE
 
 # Identified in-period orders per raw gateway id, then titled and folded.
@@ -241,3 +242,18 @@ SELECT section, period_id, role, label, CAST(row_order AS INTEGER), CAST(cnt AS
 UNION ALL
 SELECT 'payments', period_id, role, label, CAST(row_order AS INTEGER), CAST(cnt AS BIGINT), NULL, share FROM payments
 """
+
+CUSTOMER_REPORT_SQL = (
+    "SELECT 'key_metrics' AS section, metric AS label, CAST(current AS DECIMAL(20, 2)) AS current, "
+    "CAST(comparison AS DECIMAL(20, 2)) AS comparison, change, NULL AS period_id, NULL AS role, "
+    "CAST(NULL AS INTEGER) AS row_order, CAST(NULL AS BIGINT) AS count, "
+    "CAST(NULL AS DECIMAL(18, 2)) AS revenue_per_customer, CAST(NULL AS DOUBLE) AS share FROM ("
+    + COMPARE_KEY_METRICS_SQL
+    + ")\nUNION ALL\nSELECT 'revenue', metric, CAST(current AS DECIMAL(20, 2)), CAST(comparison AS DECIMAL(20, 2)), "
+    "change, NULL, NULL, NULL, NULL, NULL, NULL FROM ("
+    + CUSTOMER_SQL_COMPARE_REVENUE
+    + ")\nUNION ALL\nSELECT section, label, NULL, NULL, NULL, period_id, role, row_order, count, "
+    "revenue_per_customer, share FROM ("
+    + STACK_BREAKDOWNS_SQL
+    + ")"
+)

@@ -20,6 +20,7 @@ CASES = [
     (Q.run_product_cohort_matrix, S.PRODUCT_COHORT_MATRIX_SQL),
     (Q.run_compare_key_metrics, S.COMPARE_KEY_METRICS_SQL),
     (RJ.run_stack_breakdowns, S.STACK_BREAKDOWNS_SQL),
+    (RJ.run_customer_report, S.CUSTOMER_REPORT_SQL),
 ]
 
 
