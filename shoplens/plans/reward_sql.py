@@ -130,3 +130,11 @@ SELECT u.ID AS user_id, """ + _code_sql("referral", "u.ID", 8) + r""" AS code,
 FROM site_users u LEFT JOIN um ON um.user_id = u.ID
 WHERE um.v IS NULL OR um.v = ''
 """
+
+REWARD_BATCH_SQL = _REWARDS_CTE + """
+SELECT order_id, referrer_id, code, CAST(10 AS DECIMAL(18, 2)) AS amount, 'fixed_cart' AS discount_type,
+       true AS individual_use, 1 AS usage_limit, [referrer_email] AS allowed_emails,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS issued_at, TIMESTAMPTZ '2025-03-02 00:00:00+00' AS expires_at,
+       'Referral Reward (' || code || ') of amount 10 sent to: ' || referrer_login AS note
+FROM rewards
+"""

@@ -16,6 +16,7 @@ CASES = [
     (L.run_build_order_coupons, S.BUILD_ORDER_COUPONS_SQL),
     (L.run_build_products, S.BUILD_PRODUCTS_SQL),
     (J.run_issue_rewards, S.ISSUE_REWARDS_SQL),
+    (J.run_reward_batch, S.REWARD_BATCH_SQL),
     (J.run_mark_rewarded_orders, S.MARK_REWARDED_ORDERS_SQL),
     (J.run_append_reward_ledger, S.APPEND_REWARD_LEDGER_SQL),
     (J.run_issue_referral_codes, S.ISSUE_REFERRAL_CODES_SQL),
