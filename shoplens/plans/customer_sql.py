@@ -320,3 +320,17 @@ FROM per p JOIN periods pr ON pr.period_id = p.period_id AND pr.role = p.role
 DAILY_NEW_CUSTOMERS_SQL = ORDERS_CTE + """
 SELECT CAST(first_ts AS DATE) AS day, count(*) AS new_customers FROM hist GROUP BY 1
 """
+
+# Exact counts: the sketch estimates must equal them below a thousand customers.
+APPROX_KEY_METRICS_SQL = ORDERS_CTE + """
+SELECT p.period_id, p.role, CAST(p.all_orders AS BIGINT) AS total_orders,
+       CAST(p.uniq AS DOUBLE) AS approx_unique,
+       CAST((SELECT count(*) FROM hist h JOIN periods pr ON pr.period_id = p.period_id AND pr.role = p.role
+              WHERE h.first_ts >= pr.pstart AND h.first_ts < pr.pend) AS DOUBLE) AS approx_new
+FROM per p
+"""
+
+APPROX_MONTHLY_UNIQUE_CUSTOMERS_SQL = ORDERS_CTE + """
+SELECT CAST(date_trunc('month', order_ts) AS DATE) AS month, CAST(count(DISTINCT email) AS DOUBLE) AS approx_customers
+FROM q WHERE email IS NOT NULL GROUP BY 1
+"""

@@ -29,6 +29,8 @@ CASES = [
     (Q.run_tag_comparison, S.TAG_COMPARISON_SQL),
     (Q.run_monthly_key_metrics_history, S.MONTHLY_KEY_METRICS_HISTORY_SQL),
     (Q.run_daily_new_customers, S.DAILY_NEW_CUSTOMERS_SQL),
+    (Q.run_approx_key_metrics, S.APPROX_KEY_METRICS_SQL),
+    (Q.run_approx_monthly_unique_customers, S.APPROX_MONTHLY_UNIQUE_CUSTOMERS_SQL),
 ]
 
 
