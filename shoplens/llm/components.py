@@ -1,0 +1,44 @@
+"""Connected components of a link table, without gathering a component in one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.session import materialize
+
+
+def _least_neighbours(links: DataFrame, node: str, other: str) -> DataFrame:
+    """Written out so that the join that follows can split a node with very many links."""
+    return materialize(links.groupBy(F.col(node).alias("node")).agg(F.min(other).alias("least")))
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component`` (the smallest node it can reach) for every node that has a link.
+
+    Alternates two steps until nothing changes: every node first hands its
+    larger neighbours to its smallest neighbour, then its smaller ones. Each
+    step turns links into stars around the smallest node, keeps the number of
+    links in bounds and needs a number of steps that grows with the logarithm
+    of the longest path. Self-links, repeated links and nulls are ignored.
+    """
+    high, low = F.greatest(a, b), F.least(a, b)
+    links = links.filter(F.col(a) != F.col(b)).select(high.alias("high"), low.alias("low")).distinct()
+    links = materialize(links)
+    state = None
+    while True:
+        both = links.union(links.select("low", "high")).toDF("node", "other")
+        least = _least_neighbours(both, "node", "other")
+        stars = both.join(least, "node").filter(F.col("other") > F.col("node"))
+        stars = stars.select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
+        stars = materialize(stars)
+        least = _least_neighbours(stars, "high", "low")
+        joined = stars.join(least, stars["high"] == least["node"])
+        closer = joined.filter(F.col("low") != F.col("least")).select(F.col("low").alias("high"), "least")
+        links = materialize(closer.union(least.select("node", "least")).toDF("high", "low").distinct())
+        row = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))")).first()
+        if tuple(row) == state:
+            break
+        state = tuple(row)
+    centres = links.select("low", "low").distinct()
+    return links.union(centres).toDF("node", "component")
