@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import leaked_items
 from shoplens.llm.exact_dedup import exact_duplicates
+from shoplens.llm.fuzzy_passages import shared_passages
+from shoplens.llm.html_text import fit_tagger, main_text
+from shoplens.llm.labelled_pages import labelled_pages
 from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.packing import pack_documents
+from shoplens.llm.repeated_bytes import remove_repeated_bytes
+from shoplens.llm.suffix_tree import score_texts
 from shoplens.llm.token_counts import greedy_token_counts
 from shoplens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -69,3 +74,25 @@ def run_packing(spark: SparkSession, folder: str) -> DataFrame:
 def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return greedy_token_counts(read_table(spark, folder, "documents"), word_tokenizer())
+
+
+def run_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(read_table(spark, folder, "pages"), fit_tagger(labelled_pages()))
+
+
+def run_text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_texts(docs, docs.filter(~fold(1)))
+    return scored.select("doc_id", fold(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings that occurred earlier."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents"))
+
+
+def run_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, with at most small changes."""
+    return shared_passages(read_table(spark, folder, "documents"))

@@ -101,17 +101,18 @@ class Words:
         return at, mix(out[at])
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Find the words of each text: longest runs of letters, digits and non-ASCII characters.
+def split_words(texts: pa.Array, lower: bool = True, letters: np.ndarray = WORD_BYTES) -> Words:
+    """Find the words of each text: longest runs of bytes that ``letters`` marks.
 
-    Case is ignored unless ``lower`` is false. Punctuation and white space only
-    separate words. An empty or null text has no words.
+    By default these are letters, digits and non-ASCII characters, so punctuation
+    and white space only separate words. Case is ignored unless ``lower`` is
+    false. An empty or null text has no words.
     """
     if lower:
         texts = pc.utf8_lower(texts)
     data, rows = column_bytes(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = WORD_BYTES[data]
+    inside[1:-1] = letters[data]
     is_start = inside[1:] & ~inside[:-1]
     is_end = ~inside[1:] & inside[:-1]
     cuts = rows[1:-1]
