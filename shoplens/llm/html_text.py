@@ -170,7 +170,7 @@ class BlockTagger:
         return labels[::-1]
 
 
-def fit_tagger(pages: list[str], rounds: int = 150, rate: float = 0.1, decay: float = 1e-3) -> BlockTagger:
+def fit_tagger(pages: list[str], rounds: int = 150, rate: float = 0.5, decay: float = 1e-4) -> BlockTagger:
     """Fit the field on pages whose main elements carry the attribute ``data-main="yes"`` (``"no"`` inside them for the rest).
 
     Gradient steps on the conditional likelihood, with all pages at once.

@@ -48,7 +48,7 @@ MAIN = ("<p>{text}</p>", "<p>{text}</p>", "<p>{line}</p>", "<h2>{line}</h2>", "<
         "<figure><figcaption>{line}</figcaption></figure>", "<div><p>{text}</p></div>", "<section><h3>{line}</h3><p>{text}</p></section>")
 
 
-def labelled_pages(n: int = 250, seed: int = 7) -> list[str]:
+def labelled_pages(n: int = 400, seed: int = 7) -> list[str]:
     """``n`` pages; elements with ``data-main="yes"`` hold main text, ``"no"`` marks the rest inside them."""
     draw = random.Random(seed)
 
