@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
 _WIDE = DecimalType(38, 10)
+_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 # A plain decimal number: optional minus, digits, optional point and digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -36,7 +37,7 @@ def _text(c: Column | str) -> Column:
 def parse_money(c: Column | str, default: object = None) -> Column:
     """Plain decimal text rounded half-up to cents; anything else gives ``default``."""
     text = _text(c)
-    parsed = F.round(text.try_cast(_WIDE), 2).cast(MONEY)
+    parsed = F.round(text.try_cast(_WIDE), 2).try_cast(MONEY)
     value = F.when(text.rlike(PLAIN_DECIMAL), parsed)
     return value if default is None else F.coalesce(value, F.lit(default).cast(MONEY))
 
@@ -57,7 +58,7 @@ def parse_int(c: Column | str, default: int | None = None) -> Column:
 def parse_truncated_long(c: Column | str) -> Column:
     """Decimal text truncated toward zero (``2.5`` gives 2); NULL when malformed."""
     text = _text(c)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(_WIDE).cast("bigint"))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(_WIDE).try_cast("bigint"))
 
 
 def parse_bool_yes(c: Column | str) -> Column:
@@ -66,8 +67,9 @@ def parse_bool_yes(c: Column | str) -> Column:
 
 
 def parse_epoch_instant(c: Column | str) -> Column:
-    """Epoch seconds as a UTC instant; NULL for '' or missing."""
-    return F.timestamp_seconds(parse_long(c))
+    """Epoch seconds as a UTC instant; NULL for '', missing text or an instant outside the years 1 to 9999."""
+    seconds = parse_long(c)
+    return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_RANGE), seconds))
 
 
 def serialized_list(c: Column | str) -> Column:

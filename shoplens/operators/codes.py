@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import keyed_code
 from shoplens.session import materialize
 
-MAX_ROUNDS = 16
+_CODE_CHARACTERS = 36
 
 
 def assign_unique_codes(
@@ -26,17 +26,17 @@ def assign_unique_codes(
     kind: str,
     length: int,
     prefix: str = "",
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """(id, code) for every distinct entity id; codes unique ignoring case.
 
     ``taken_keys`` has one column ``code_key`` of lower-cased codes already in
-    use.
+    use. Raises if there are fewer codes of this length than entities and codes in use.
     """
     taken = taken_keys.select("code_key").distinct()
     pending = entities.select(id_col).distinct().withColumn("attempt", F.lit(0))
     assigned: DataFrame | None = None
-    for _ in range(max_rounds):
+    first = True
+    while True:
         cand = pending.withColumn(
             "code", F.concat(F.lit(prefix), keyed_code(key, kind, F.col(id_col), F.col("attempt"), length))
         ).withColumn("code_key", F.lower("code"))
@@ -53,4 +53,6 @@ def assign_unique_codes(
         )
         if pending.isEmpty():
             return assigned.select(id_col, "code")
-    raise RuntimeError(f"could not assign unique {kind} codes within {max_rounds} rounds")
+        if first and pending.count() + assigned.count() + taken.count() > _CODE_CHARACTERS**length:
+            raise RuntimeError(f"there are too few {kind} codes of {length} characters")
+        first = False

@@ -29,6 +29,7 @@ from shoplens.functions.columns import MONEY, share
 from shoplens.operators.orders import identified_orders, with_net_revenue
 from shoplens.operators.periods import Period, period_keys, tag_periods
 from shoplens.operators.ranking import global_rank
+from shoplens.session import materialize
 
 PERIOD_KEY = ["period_id", "role"]
 
@@ -309,9 +310,9 @@ def cohort_orders(qualifying: DataFrame, periods: Sequence[Period], cohort: str
         counts = counts.where(F.col("orders_in_period") == 1)
     elif cohort == "returning":
         counts = counts.where(F.col("orders_in_period") > 1)
-    # Joining back on the aggregate (one row per key) instead of a window over
-    # email keeps a hot email's orders splittable by adaptive skew handling.
-    return tagged.join(counts, PERIOD_KEY + ["email"], "inner").select(
+    # The counts are written out first: adaptive execution splits a hot email only
+    # if both sides of the join are shuffled for it, which an aggregate on the same key is not.
+    return tagged.join(materialize(counts), PERIOD_KEY + ["email"], "inner").select(
         *PERIOD_KEY, "order_id", "email", "orders_in_period"
     )
 

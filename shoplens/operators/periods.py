@@ -250,3 +250,11 @@ def tag_periods(orders: DataFrame, periods: Sequence[Period], ts_col: str = "ord
 def period_keys(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
     """Small (period_id, role, start, end_excl) table to left-join report rows onto."""
     return periods_frame(spark, periods).select("period_id", "role", "start", "end_excl")
+
+
+def one_period_id(periods: Sequence[Period]) -> Sequence[Period]:
+    """``periods`` if they share one id; raises otherwise, for reports that have no column to tell ids apart."""
+    ids = {p.period_id for p in periods}
+    if len(ids) > 1:
+        raise ValueError(f"this report takes one period id, not {sorted(ids)}")
+    return periods

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import MONEY, format_utc
 from shoplens.operators.codes import assign_unique_codes
 from shoplens.operators.ranking import rank_within
+from shoplens.session import materialize
 from shoplens.sources.shop import coupon_lookup
 
 REWARD_PREFIX = "GIFT-"
@@ -93,6 +94,7 @@ def attribute_referrals(
     is not the buyer (a guest buyer is user 0). Later codes are ignored.
     """
     referral = coupon_lookup(coupons).where(F.col("referrer_user_id").isNotNull()).select("code_key", "referrer_user_id")
+    referral = materialize(referral)  # lets the join split a hot promo code
     referrers = users.select(
         F.col("user_id").alias("referrer_id"), F.col("email").alias("referrer_email"), F.col("login").alias("referrer_login")
     )

@@ -24,6 +24,7 @@ from shoplens.operators.periods import (
     report_periods,
     tag_periods,
 )
+from shoplens.session import materialize
 from shoplens.sources.raw import RawTables
 from shoplens.sources.shop import build_orders
 
@@ -112,7 +113,7 @@ def run_new_returning_orders(
     """Each in-period identified order flagged new or returning by the customer's first order."""
     qualifying = load_qualifying(spark, data_dir)
     tagged = tag_periods(identified_orders(qualifying), periods)
-    history = C.first_orders(qualifying).select("email", "first_ts")
+    history = materialize(C.first_orders(qualifying).select("email", "first_ts"))  # lets the join split a hot email
     start_ts = F.col("start").cast("timestamp_ntz")
     return tagged.join(history, "email", "inner").select(
         "period_id", "role", "order_id", "email", (F.col("first_ts") >= start_ts).alias("is_new")

@@ -13,7 +13,7 @@ from shoplens.operators import customers as C
 from shoplens.operators import payments as M
 from shoplens.operators import products as P
 from shoplens.operators.orders import identified_orders
-from shoplens.operators.periods import Period
+from shoplens.operators.periods import Period, one_period_id
 from shoplens.plans.customer_queries import DEFAULT_PERIODS, load_qualifying
 from shoplens.sources.raw import RawTables
 from shoplens.sources.shop import build_order_lines, build_products
@@ -107,7 +107,7 @@ def run_rank_products(
     periods: Sequence[Period] = DEFAULT_PERIODS,
 ) -> DataFrame:
     """The current period's product report ranked by a measure and direction."""
-    current = _current_named(spark, data_dir, periods, "all").select("product_id", "name", "units", "net_sales")
+    current = _current_named(spark, data_dir, one_period_id(periods), "all").select("product_id", "name", "units", "net_sales")
     return P.rank_products(current, measure, descending)
 
 
@@ -129,14 +129,14 @@ def run_compare_products(
     spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Current cohort products with comparison units, sales and changes."""
-    return product_comparison(spark, data_dir, cohort, periods)
+    return product_comparison(spark, data_dir, cohort, one_period_id(periods))
 
 
 def run_product_cohort_matrix(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Units and net sales per product for all three cohorts of the current period."""
-    current = [p for p in periods if p.role == "current"]
+    current = [p for p in one_period_id(periods) if p.role == "current"]
     qualifying = load_qualifying(spark, data_dir)
     grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, current)
     return P.cohort_matrix(grain, P.order_counts(qualifying, current))
@@ -149,11 +149,11 @@ def run_compare_key_metrics(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Key metrics as rows with current, comparison and percentage change."""
-    summary = C.period_summary(load_qualifying(spark, data_dir), periods)
+    summary = C.period_summary(load_qualifying(spark, data_dir), one_period_id(periods))
     return X.compare_key_metrics(C.key_metrics(summary))
 
 
 def run_compare_revenue(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Revenue measures as rows with current, comparison and change (none for tax)."""
-    summary = C.period_summary(load_qualifying(spark, data_dir), periods)
+    summary = C.period_summary(load_qualifying(spark, data_dir), one_period_id(periods))
     return X.compare_revenue(summary)

@@ -49,7 +49,9 @@ def read_ledger(
     schema = LEDGER_SCHEMA + ", batch_id long, attempt string, order_bucket int"
     try:
         ledger = spark.read.schema(schema).parquet(ledger_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything else could hide rewards already given
+            raise
         return spark.createDataFrame([], schema)
     if exclude_batch is not None:
         ledger = ledger.where(F.col("batch_id") != F.lit(exclude_batch))

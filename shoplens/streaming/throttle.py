@@ -3,7 +3,7 @@
 Per micro-batch each user's new visits are taken in (ts, visit_id) order and
 checked against the user's running timer, kept in Spark's state store, so it
 survives a restart from the checkpoint. A visit that arrives after a later
-visit already started the timer is suppressed. A user's group in one batch
+visit was accepted is suppressed, whether or not that one started the timer. A user's group in one batch
 is bounded by the batch size, however active the user is overall.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shoplens.operators.throttle import OUTPUT_SCHEMA, TTL_SECONDS, make_acceptor
 from shoplens.sources.raw import RAW_SCHEMAS
 
-STATE_SCHEMA = "last_timer_us long"
+STATE_SCHEMA = "last_timer_us long, last_accepted_us long"
 
 
 def _throttle_user(ttl_us: int):
@@ -30,10 +30,14 @@ def _throttle_user(ttl_us: int):
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.drop_duplicates("visit_id")
         rows = rows.sort_values(["t", "visit_id"], kind="stable")
-        last = int(state.get[0]) if state.exists and state.get[0] is not None else None
+        last, newest = (None if x is None else int(x) for x in (state.get if state.exists else (None, None)))
+        if newest is not None:
+            rows = rows[rows["t"] >= newest]
         keep, last = accept(rows["t"].to_numpy(), rows["starts_timer"].to_numpy(), last)
-        if last is not None:
-            state.update((last,))
+        if keep.any():
+            newest = int(rows["t"].to_numpy()[keep].max())
+        if newest is not None:
+            state.update((last, newest))
         out = rows.loc[keep, ["user_id", "visit_id", "ts", "starts_timer"]]
         yield out
 

@@ -12,7 +12,9 @@ from shoplens.functions.columns import (
     card_like,
     keyed_code,
     lower_or_none,
+    parse_epoch_instant,
     parse_int,
+    parse_long,
     parse_money,
     parse_truncated_long,
     pct_change,
@@ -22,6 +24,13 @@ from shoplens.functions.columns import (
 from shoplens.operators.ranking import global_rank, rank_within
 
 
+def test_over_long_numbers_do_not_fail_the_job(spark):
+    df = spark.createDataFrame([("9" * 20,), ("-" + "9" * 30,), ("9" * 30 + ".5",), ("9" * 50,)], "v string")
+    parsers = [parse_money("v"), parse_long("v"), parse_int("v"), parse_truncated_long("v"), parse_epoch_instant("v")]
+    assert {tuple(r) for r in df.select(*parsers).collect()} == {(None,) * 5}
+    assert {r[0] for r in df.select(parse_money("v", 0)).collect()} == {D("0.00")}
+
+
 def test_money_and_integer_parsing(spark):
     rows = [("12.5",), ("60.005",), ("-3",), ("7,88",), ("n/d",), ("",), (None,), ("1e3",), (" 5",)]
     df = spark.createDataFrame(rows, "v string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.operators.periods import report_periods
 from shoplens.plans import report_jobs as RJ
 from shoplens.plans import report_queries as Q
 from shoplens.plans import report_sql as S
@@ -31,3 +32,10 @@ def test_matches_reference_sql(spark, duck, sf_dir, run, sql):
     expected_cols = [d[0] for d in expected.description]
     assert df.columns == expected_cols
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
+def test_reports_without_a_period_column_refuse_two_period_ids(spark, sf_dir):
+    two = [*report_periods("a", "2024-01-01", "2024-01-31"), *report_periods("b", "2024-02-01", "2024-02-29")]
+    for run in (Q.run_compare_key_metrics, Q.run_compare_revenue, Q.run_compare_products, Q.run_rank_products, Q.run_product_cohort_matrix):
+        with pytest.raises(ValueError, match="one period id"):
+            run(spark, sf_dir, periods=two)

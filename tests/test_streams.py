@@ -49,6 +49,17 @@ def test_throttle_stream_equals_batch_across_a_restart(spark):
     assert streamed == batch
 
 
+def test_late_visit_after_an_accepted_failed_lookup_is_suppressed(spark):
+    base = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    run = tempfile.mkdtemp(prefix="stream-")
+    # (visit, hour, failed lookup); visits 2 and 5 arrive after a later visit was accepted
+    for rows in ([(1, 10, True)], [(2, 8, False), (3, 11, False)], [(4, 30, True)], [(5, 29, False), (6, 31, False)]):
+        visits = [(v, 1, base + dt.timedelta(hours=h), "/account", failed) for v, h, failed in rows]
+        _land(spark.createDataFrame(visits, RAW_SCHEMAS["account_visits"]), run + "/landing")
+        run_throttle_stream(spark, run + "/landing", run + "/out", run + "/ck")
+    assert {r.visit_id for r in accepted_visits(spark, run + "/out").collect()} == {1, 3, 4, 6}
+
+
 def _shop_state(spark):
     order_schema = (
         "order_id long, order_ts timestamp_ntz, status string, billing_email string, user_id long, "
