@@ -111,11 +111,11 @@ def leaf_blocks(page: str) -> list[Block]:
             if depth is not None:
                 del stack[depth:]
             continue
-        if tag in RAW_TAGS and not rest.endswith("/"):
+        if tag in RAW_TAGS:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in VOID_TAGS or rest.endswith("/"):
+        if tag in VOID_TAGS:
             continue
         if tag in CLOSES_ITSELF:
             for i in range(len(stack) - 1, -1, -1):
