@@ -13,6 +13,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,38 +28,51 @@ from shoplens.session import materialize
 CAPACITY = 2048
 END_ID = 0
 _CACHED_CHUNKS = 400_000
+_CHUNKS_A_CALL = 1000
+_LETTER_THEN_MARK = r"(\pL)([.,;:!?%*$#()])"
 
 
 class ChunkIds:
-    """Token ids of whole texts, tokenising each different chunk between white space only once.
+    """Token ids of whole texts, tokenising each different chunk only once.
 
-    Right for tokenizers that never join characters across white space, such as
-    those that split text into words first.
+    Chunks end at white space and between a letter and a punctuation mark.
+    Right for tokenizers that never join characters there, such as those that
+    split text into words first.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])  # no chunk holds a line break
+        self.between = self.tokenizer.token_to_id("\n")
         self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.ids, self.starts = array("I"), array("q", [0])
 
+    def _learn(self, words: list[str]) -> None:
+        """Tokenise new chunks, many in one call, and remember their ids."""
+        for begin in range(0, len(words), _CHUNKS_A_CALL):
+            own = words[begin : begin + _CHUNKS_A_CALL]
+            found = self.tokenizer.encode("\n".join(own) + "\n", add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(ids == self.between)
+            self.slots.update(zip(own, range(len(self.slots), len(self.slots) + len(own))))
+            self.starts.frombytes((len(self.ids) + ends - np.arange(len(ends))).astype(np.int64).tobytes())
+            self.ids.frombytes(ids[ids != self.between].tobytes())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each text closed by ``END_ID``, and the offsets of the texts."""
         if len(self.slots) > _CACHED_CHUNKS:
             self._forget()
-        chunks = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), _LETTER_THEN_MARK, r"\1 \2")
+        chunks = pc.ascii_split_whitespace(apart)
         coded = pc.dictionary_encode(chunks.flatten())
         words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.slots]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.slots[word] = len(self.slots)
-            self.ids.extend(found.ids)
-            self.starts.append(len(self.ids))
+        self._learn([w for w in words if w not in self.slots])
         pool, starts = np.frombuffer(self.ids, np.uint32) if self.ids else np.zeros(0, np.uint32), np.frombuffer(self.starts, np.int64)
         slots = np.array([self.slots[w] for w in words], np.int64)[np.asarray(coded.indices)]
         begin, size = starts[slots], starts[slots + 1] - starts[slots]
@@ -72,9 +86,15 @@ class ChunkIds:
         return out, first
 
 
+@lru_cache(maxsize=1)
+def _chunk_ids(tokenizer_file: str) -> ChunkIds:
+    """One cache for all tasks that a Python worker runs after one another."""
+    return ChunkIds(tokenizer_file)
+
+
 def _cutter(tokenizer_file: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ChunkIds(tokenizer_file)
+        chunks = _chunk_ids(tokenizer_file)
         for batch in small_batches(batches, "text", 4 << 20):
             ids, first = chunks.encode(batch.column("text"))
             pieces = -(-np.diff(first) // capacity)
