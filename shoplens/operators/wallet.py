@@ -35,25 +35,21 @@ def sync_coupon_emails(matches: DataFrame, crm_codes: DataFrame, coupons: DataFr
 
     New list = old list, then the missing emails (as stored on the user)
     sorted ascending. An email is present only if equal to a list element.
-    Never removes emails or creates coupons.
+    Never removes emails or creates coupons. Lists are compared element by
+    element, so a popular coupon's long list is never copied to each of its users.
     """
     codes = crm_codes.where(F.col("unique_code").isNotNull() & (F.col("unique_code") != F.lit("")))
     wanted = matches.select("profile_id", "email").join(codes.select("profile_id", "unique_code"), "profile_id")
-    shop_coupons = coupon_lookup(coupons, include_trash=True).select("code_key", "coupon_id", "code", "allowed_emails")
-    paired = wanted.join(shop_coupons, F.lower(wanted["unique_code"]) == shop_coupons["code_key"], "inner")
-    missing = paired.where(~F.array_contains(F.col("allowed_emails"), F.col("email")))
-    # code and allow-list depend on the coupon id alone, so they ride along in
-    # the aggregate instead of a second join back to the coupons
-    changed = missing.groupBy("coupon_id").agg(
-        F.first("code").alias("code"),
-        F.first("allowed_emails").alias("allowed_emails"),
-        F.collect_set("email").alias("add"),
-    )
-    return changed.select(
+    ids = coupon_lookup(coupons.select("coupon_id", "code"), include_trash=True).select("code_key", "coupon_id")
+    paired = wanted.join(ids, F.lower(wanted["unique_code"]) == ids["code_key"], "inner").select("coupon_id", "email")
+    listed = coupons.select("coupon_id", F.explode("allowed_emails").alias("email"))
+    missing = paired.where(F.col("email").isNotNull()).join(listed, ["coupon_id", "email"], "left_anti")
+    added = missing.groupBy("coupon_id").agg(F.array_sort(F.collect_set("email")).alias("add"))
+    return added.join(coupons.select("coupon_id", "code", "allowed_emails"), "coupon_id").select(
         "coupon_id",
         "code",
         F.col("allowed_emails").alias("old_emails"),
-        F.concat(F.col("allowed_emails"), F.array_sort(F.array_except("add", "allowed_emails"))).alias("new_emails"),
+        F.concat("allowed_emails", "add").alias("new_emails"),
     )
 
 

@@ -1,7 +1,7 @@
 """Customer report queries over a raw shop export folder.
 
-Each ``run_*`` function takes a session and the folder holding the raw tables
-and returns a DataFrame. Periods default to the last quarter of 2024 compared
+Each ``run_*`` function takes a session and the folder holding the raw tables,
+or a ``ShopExport`` that also names typed tables, and returns a DataFrame. Periods default to the last quarter of 2024 compared
 with the previous period (which is one day longer, 2024-06-30 to 2024-09-30).
 """
 
@@ -25,42 +25,35 @@ from shoplens.operators.periods import (
     tag_periods,
 )
 from shoplens.session import materialize
-from shoplens.sources.raw import RawTables
-from shoplens.sources.shop import build_orders
+from shoplens.sources.typed import ShopExport, load_orders
 
 DEFAULT_PERIODS: tuple[Period, ...] = tuple(report_periods("q4", "2024-10-01", "2024-12-31", "previous_period"))
 DEFAULT_AS_OF = dt.date(2025, 1, 10)
 
 
-def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders (every status) from the raw posts and attribute tables."""
-    raw = RawTables(spark, data_dir)
-    return build_orders(raw.shop_posts, raw.shop_postmeta)
-
-
-def load_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_qualifying(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Typed orders in a reportable status, with the lower-cased email identity."""
     return qualifying_orders(load_orders(spark, data_dir))
 
 
-def run_qualifying_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_qualifying_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Every completed or processing order of all history with its email identity."""
     return load_qualifying(spark, data_dir).select("order_id", "order_ts", "status", "email")
 
 
-def run_identified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_identified_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Qualifying orders that carry an email, with the email lower-cased."""
     return identified_orders(load_qualifying(spark, data_dir)).select("order_id", "order_ts", "email")
 
 
-def run_net_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_net_revenue_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Gross total, summed tax and net revenue of every identified qualifying order."""
     orders = with_net_revenue(identified_orders(load_qualifying(spark, data_dir)))
     return orders.select("order_id", "email", "total", "tax", "net")
 
 
 def run_tag_periods(
-    spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, presets: Sequence[str] = PRESETS
+    spark: SparkSession, data_dir: str | ShopExport, as_of: dt.date | str = DEFAULT_AS_OF, presets: Sequence[str] = PRESETS
 ) -> DataFrame:
     """Each qualifying order labelled with every date preset (as of a day) that contains it."""
     tagged = tag_periods(load_qualifying(spark, data_dir), preset_periods(as_of, presets))
@@ -74,7 +67,7 @@ def run_tag_periods(
 
 def run_tag_comparison(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | ShopExport,
     start: dt.date | str = "2024-10-01",
     last_day: dt.date | str = "2024-12-31",
     mode: str = "previous_period",
@@ -91,24 +84,24 @@ def run_tag_comparison(
 
 
 def run_cohort_orders(
-    spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """A period's identified orders of one cohort (all, new or returning) with in-period counts."""
     return C.cohort_orders(load_qualifying(spark, data_dir), periods, cohort)
 
 
-def run_order_count(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_order_count(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Qualifying orders per period, with or without email."""
     return C.order_count(load_qualifying(spark, data_dir), periods)
 
 
-def run_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_first_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Each customer's first and last qualifying order time and lifetime order count."""
     return C.first_orders(load_qualifying(spark, data_dir)).select("email", "first_ts", "last_ts", "lifetime_orders")
 
 
 def run_new_returning_orders(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Each in-period identified order flagged new or returning by the customer's first order."""
     qualifying = load_qualifying(spark, data_dir)
@@ -120,71 +113,71 @@ def run_new_returning_orders(
     )
 
 
-def _summary(spark: SparkSession, data_dir: str, periods: Sequence[Period]) -> DataFrame:
+def _summary(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period]) -> DataFrame:
     return C.period_summary(load_qualifying(spark, data_dir), periods)
 
 
-def run_key_metrics(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_key_metrics(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Total orders and unique, new and returning customers per period."""
     return C.key_metrics(_summary(spark, data_dir, periods))
 
 
-def run_revenue_totals(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_revenue_totals(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Gross revenue, tax and net revenue of identified orders per period."""
     return C.revenue_totals(_summary(spark, data_dir, periods))
 
 
-def run_revenue_split(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_revenue_split(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Net revenue of new and returning customers per period, with rounded shares."""
     return C.revenue_split(_summary(spark, data_dir, periods))
 
 
 def run_average_order_value(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Net revenue of identified orders over all qualifying orders, per period."""
     return C.average_order_value(_summary(spark, data_dir, periods))
 
 
 def run_customer_insights(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """New and returning customer counts, revenue per customer and shares per period."""
     return C.customer_insights(_summary(spark, data_dir, periods))
 
 
-def _customers(spark: SparkSession, data_dir: str, periods: Sequence[Period]) -> DataFrame:
+def _customers(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period]) -> DataFrame:
     return C.customer_periods(load_qualifying(spark, data_dir), periods)
 
 
 def run_customer_revenue(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Net revenue and order count per customer and period, with the new flag."""
     return C.customer_revenue(_customers(spark, data_dir, periods))
 
 
-def run_order_frequency(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_order_frequency(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """In-period and lifetime order counts of every customer active in a period."""
     return C.order_frequency(_customers(spark, data_dir, periods))
 
 
 def run_lifetime_segments(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Active customers per period bucketed by lifetime order count (eleven buckets)."""
     return C.lifetime_segments(_customers(spark, data_dir, periods))
 
 
 def run_period_segments(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Active customers per period bucketed by in-period order count (eleven buckets)."""
     return C.period_segments(_customers(spark, data_dir, periods))
 
 
 def run_segment_members(
-    spark: SparkSession, data_dir: str, min_orders: int = 11, max_orders: int | None = None
+    spark: SparkSession, data_dir: str | ShopExport, min_orders: int = 11, max_orders: int | None = None
 ) -> DataFrame:
     """Customers with a lifetime order count in [min, max], least recently active first."""
     history = C.first_orders(load_qualifying(spark, data_dir))
@@ -192,7 +185,7 @@ def run_segment_members(
 
 
 def run_preset_dashboard(
-    spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, presets: Sequence[str] = PRESETS
+    spark: SparkSession, data_dir: str | ShopExport, as_of: dt.date | str = DEFAULT_AS_OF, presets: Sequence[str] = PRESETS
 ) -> DataFrame:
     """Key metrics and net revenue for every date preset in one pass over the orders."""
     summary = C.period_summary(load_qualifying(spark, data_dir), preset_periods(as_of, presets))
@@ -207,7 +200,7 @@ def run_preset_dashboard(
     )
 
 
-def run_monthly_key_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_monthly_key_metrics_history(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Key metrics for every calendar month of history, months without orders as zeros.
 
     The month is computed per order (no range join): one aggregate by
@@ -247,17 +240,17 @@ def run_monthly_key_metrics_history(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def run_approx_key_metrics(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_approx_key_metrics(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Exact total orders with sketch-estimated unique and new customers per period."""
     return approx_key_metrics(load_qualifying(spark, data_dir), periods)
 
 
-def run_approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_monthly_unique_customers(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Sketch-estimated distinct customers per calendar month."""
     return approx_monthly_unique_customers(load_qualifying(spark, data_dir))
 
 
-def run_new_vs_returning(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_new_vs_returning(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """How many customers were new or returning in each period, and the net revenue of each group."""
     summary = _summary(spark, data_dir, periods)
     return summary.select(
@@ -277,6 +270,6 @@ def run_new_vs_returning(spark: SparkSession, data_dir: str, periods: Sequence[P
     )
 
 
-def run_daily_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_new_customers(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """New customers per day (first qualifying order that day), the additive table behind new-customer dashboards."""
     return C.daily_new_customers(C.first_orders(load_qualifying(spark, data_dir)))

@@ -19,13 +19,13 @@ from shoplens.operators import products as P
 from shoplens.operators.orders import qualifying_orders
 from shoplens.operators.periods import Period
 from shoplens.plans.customer_queries import DEFAULT_PERIODS
-from shoplens.plans.report_queries import load_gateways, load_lines, load_products
+from shoplens.plans.report_queries import load_gateways, load_products
 from shoplens.session import materialize
 from shoplens.sinks.csv_reports import csv_line, literal_lines, plain_number, write_report_file
 from shoplens.sinks.snapshots import write_and_read
-from shoplens.sources.raw import RawTables
 from shoplens.operators.periods import MONTH_PARTITION
-from shoplens.sources.shop import ORDER_COLUMNS, build_orders, with_order_month
+from shoplens.sources.shop import ORDER_COLUMNS, with_order_month
+from shoplens.sources.typed import ShopExport, load_lines, load_orders
 
 PERIOD_KEY = ["period_id", "role"]
 
@@ -45,10 +45,12 @@ BUCKET_TEXT = (
 )
 
 
-def materialized_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders written once for this run (partitioned by month), filtered to the reportable statuses."""
-    raw = RawTables(spark, data_dir)
-    typed = with_order_month(build_orders(raw.shop_posts, raw.shop_postmeta).select(*ORDER_COLUMNS))
+def materialized_qualifying(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
+    """Typed orders in the reportable statuses: those of the export, else written once for this run by month."""
+    orders = load_orders(spark, data_dir)
+    if isinstance(data_dir, ShopExport) and data_dir.orders is not None:
+        return qualifying_orders(orders)
+    typed = with_order_month(orders.select(*ORDER_COLUMNS)).hint("rebalance", MONTH_PARTITION)
     return qualifying_orders(write_and_read(typed, "report_orders", partition_by=[MONTH_PARTITION]))
 
 
@@ -108,13 +110,13 @@ def breakdowns(sections: dict[str, DataFrame]) -> DataFrame:
     return X.stack_breakdowns(parts)
 
 
-def run_stack_breakdowns(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_stack_breakdowns(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Insights, both histograms and payment mix of both periods in one labelled table."""
     sections = customer_sections(materialized_qualifying(spark, data_dir), load_gateways(spark, data_dir), periods)
     return breakdowns(sections)
 
 
-def run_customer_report(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_customer_report(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """All sections in one long table: (section, period_id, role, label, row_order, measures)."""
     sections = customer_sections(materialized_qualifying(spark, data_dir), load_gateways(spark, data_dir), periods)
     metric_rows = {
@@ -135,7 +137,7 @@ def run_customer_report(spark: SparkSession, data_dir: str, periods: Sequence[Pe
 
 
 def product_report(
-    spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> tuple[DataFrame, bool]:
     """Named, compared and ranked products; also says whether a comparison exists."""
     qualifying = materialized_qualifying(spark, data_dir)
@@ -149,7 +151,7 @@ def product_report(
     return P.rank_products(compared, "net_sales", True), not comparison_empty
 
 
-def run_product_report(spark: SparkSession, data_dir: str, cohort: str = "all") -> DataFrame:
+def run_product_report(spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all") -> DataFrame:
     """The compared, named and ranked product report, written as a table."""
     report, _ = product_report(spark, data_dir, cohort)
     return write_and_read(report, "product_report")
@@ -164,7 +166,7 @@ def _period_name(periods: Sequence[Period], role: str) -> str:
 
 def run_export_product_report_csv(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | ShopExport,
     cohort: str = "all",
     periods: Sequence[Period] = DEFAULT_PERIODS,
     run_date: dt.date | None = None,
@@ -195,7 +197,7 @@ def run_export_product_report_csv(
 
 
 def run_export_customer_report_csv(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS, run_date: dt.date | None = None
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS, run_date: dt.date | None = None
 ) -> DataFrame:
     """Customer report CSV in six sections; comparison sections repeated per period."""
     sections = customer_sections(materialized_qualifying(spark, data_dir), load_gateways(spark, data_dir), periods)

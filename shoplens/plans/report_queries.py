@@ -15,50 +15,44 @@ from shoplens.operators import products as P
 from shoplens.operators.orders import identified_orders
 from shoplens.operators.periods import Period, one_period_id
 from shoplens.plans.customer_queries import DEFAULT_PERIODS, load_qualifying
-from shoplens.sources.raw import RawTables
-from shoplens.sources.shop import build_order_lines, build_products
+from shoplens.sources.shop import build_products
+from shoplens.sources.typed import ShopExport, load_lines, raw_tables
 
 PERIOD_KEY = ["period_id", "role"]
 
 
-def load_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_gateways(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """The payment gateway registry."""
-    return RawTables(spark, data_dir).payment_gateways
+    return raw_tables(spark, data_dir).payment_gateways
 
 
-def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order lines from the raw order items and their attributes."""
-    raw = RawTables(spark, data_dir)
-    return build_order_lines(raw.order_line_items, raw.order_line_meta)
-
-
-def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_products(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """The product catalogue from the raw posts."""
-    return build_products(RawTables(spark, data_dir).shop_posts)
+    return build_products(raw_tables(spark, data_dir).shop_posts)
 
 
 # ---------------------------------------------------------------- payments
 
 
-def run_payment_counts(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_payment_counts(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Identified in-period orders per raw payment gateway id."""
     return M.payment_counts(load_qualifying(spark, data_dir), periods).select(*PERIOD_KEY, "gateway_id", "orders")
 
 
-def run_payment_mix(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_payment_mix(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Payment methods per period by display title, card gateways folded, ranked by orders."""
     counts = M.payment_counts(load_qualifying(spark, data_dir), periods)
     return M.payment_mix(counts, load_gateways(spark, data_dir))
 
 
-def run_payment_share(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_payment_share(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Each payment method's share of all qualifying orders of the period."""
     qualifying = load_qualifying(spark, data_dir)
     mix = M.payment_mix(M.payment_counts(qualifying, periods), load_gateways(spark, data_dir))
     return M.payment_share(mix, C.order_count(qualifying, periods))
 
 
-def run_payment_mix_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_payment_mix_history(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Folded payment mix for every calendar month, as a share of all qualifying orders of the month."""
     qualifying = load_qualifying(spark, data_dir).withColumn("month", F.trunc(F.col("order_ts").cast("date"), "month"))
     counts = M.gateway_counts(identified_orders(qualifying), ["month"])
@@ -73,13 +67,13 @@ def run_payment_mix_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_sales(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period], cohort: str
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period], cohort: str
 ) -> DataFrame:
     return P.product_sales(load_lines(spark, data_dir), load_qualifying(spark, data_dir), periods, cohort)
 
 
 def run_product_sales(
-    spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Units and net sales per product for a period's cohort orders."""
     sales = _product_sales(spark, data_dir, periods, cohort)
@@ -87,21 +81,21 @@ def run_product_sales(
 
 
 def run_product_sales_named(
-    spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Product sales named from the catalogue (sold name for deleted products)."""
     named = P.with_product_names(_product_sales(spark, data_dir, periods, cohort), load_products(spark, data_dir))
     return named.select(*PERIOD_KEY, "product_id", "name", "units", "net_sales")
 
 
-def _current_named(spark: SparkSession, data_dir: str, periods: Sequence[Period], cohort: str) -> DataFrame:
+def _current_named(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period], cohort: str) -> DataFrame:
     named = P.with_product_names(_product_sales(spark, data_dir, periods, cohort), load_products(spark, data_dir))
     return named.where(F.col("role") == F.lit("current"))
 
 
 def run_rank_products(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | ShopExport,
     measure: str = "net_sales",
     descending: bool = True,
     periods: Sequence[Period] = DEFAULT_PERIODS,
@@ -112,7 +106,7 @@ def run_rank_products(
 
 
 def product_comparison(
-    spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Current cohort products with comparison values (cohorts recomputed per period)."""
     qualifying = load_qualifying(spark, data_dir)
@@ -126,14 +120,14 @@ def product_comparison(
 
 
 def run_compare_products(
-    spark: SparkSession, data_dir: str, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Current cohort products with comparison units, sales and changes."""
     return product_comparison(spark, data_dir, cohort, one_period_id(periods))
 
 
 def run_product_cohort_matrix(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Units and net sales per product for all three cohorts of the current period."""
     current = [p for p in one_period_id(periods) if p.role == "current"]
@@ -146,14 +140,14 @@ def run_product_cohort_matrix(
 
 
 def run_compare_key_metrics(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Key metrics as rows with current, comparison and percentage change."""
     summary = C.period_summary(load_qualifying(spark, data_dir), one_period_id(periods))
     return X.compare_key_metrics(C.key_metrics(summary))
 
 
-def run_compare_revenue(spark: SparkSession, data_dir: str, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
+def run_compare_revenue(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Revenue measures as rows with current, comparison and change (none for tax)."""
     summary = C.period_summary(load_qualifying(spark, data_dir), one_period_id(periods))
     return X.compare_revenue(summary)

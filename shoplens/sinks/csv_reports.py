@@ -60,10 +60,8 @@ def write_report_file(lines: DataFrame, folder: str | None, file_name: str) -> s
     spark = lines.sparkSession
     target_dir = folder or new_version_dir(spark, "reports")
     staging = target_dir + "/_staging"
-    # A range-partitioned sort coalesced to one task keeps the global order.
-    lines.orderBy("section", "row").select(F.col("line").alias("value")).coalesce(1).write.mode(
-        "errorifexists"
-    ).text(staging)
+    one_task = lines.repartition(1).sortWithinPartitions("section", "row")  # sorted by the task that writes the file
+    one_task.select(F.col("line").alias("value")).write.mode("errorifexists").text(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)

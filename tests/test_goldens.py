@@ -308,6 +308,9 @@ def test_g5_sync_and_prompts(spark):
     assert [(r.coupon_id, r.new_emails) for r in changed] == [(9, ["bob@example.com", "ann@example.com"])]
     synced = coupons.withColumn("allowed_emails", F.array(F.lit("bob@example.com"), F.lit("ann@example.com")))
     assert W.sync_coupon_emails(matches, codes, synced).count() == 0
+    many = [f"user{i}@example.com" for i in range(5000)]
+    popular = spark.createDataFrame([_coupon(9, "SHARED", emails=many)], COUPON_SCHEMA)
+    assert W.sync_coupon_emails(matches, codes, popular).first().new_emails == [*many, "ann@example.com"]
     with_codes = spark.createDataFrame([("p-bob",)], "profile_id string")
     prompts = {r.user_id: r.current_birthday for r in W.birthday_prompts(matches, with_codes).collect()}
     assert prompts == {1: "1990-01-01"}

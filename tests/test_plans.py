@@ -7,6 +7,8 @@ import pytest
 from shoplens.plans import customer_queries as CQ
 from shoplens.plans import report_queries as RQ
 from shoplens.plans import wallet_jobs as W
+from shoplens.plans.load_jobs import run_build_coupons, run_build_order_lines, run_build_orders, run_build_users
+from shoplens.sources.typed import ShopExport
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -42,7 +44,7 @@ def test_attribute_pivot_reads_only_needed_columns(spark, sf_dir):
         RQ.run_product_sales_named,
         RQ.run_product_cohort_matrix,
         W.run_coupon_wallet,
-        lambda spark, d: W.coupon_email_updates(spark, d, W.load_matches(spark, d)),
+        lambda spark, d: W.coupon_email_updates(spark, d, W.load_matches(spark, d), W.load_coupons(spark, d)),
     ],
     ids=lambda f: f.__name__,
 )
@@ -64,7 +66,6 @@ def test_month_partitions_are_pruned(spark, sf_dir):
     from shoplens.operators.customers import key_metrics, period_summary
     from shoplens.operators.orders import qualifying_orders
     from shoplens.plans.customer_queries import DEFAULT_PERIODS
-    from shoplens.plans.load_jobs import run_build_orders
     from shoplens.session import output_root
 
     run_build_orders(spark, sf_dir)
@@ -80,3 +81,17 @@ def test_month_partitions_are_pruned(spark, sf_dir):
     assert "order_month#" in text and ">= 2024-06-01" in text
     # the typed table gives the same report as the raw export
     assert sorted(map(tuple, from_typed.collect())) == sorted(map(tuple, CQ.run_key_metrics(spark, sf_dir).collect()))
+
+
+def test_reports_read_typed_tables_when_given(spark, small_dir):
+    export = ShopExport(
+        small_dir,
+        orders=run_build_orders(spark, small_dir),
+        order_lines=run_build_order_lines(spark, small_dir),
+        coupons=run_build_coupons(spark, small_dir),
+        users=run_build_users(spark, small_dir),
+    )
+    for run in (CQ.run_customer_insights, RQ.run_payment_share, RQ.run_compare_products, W.run_coupon_wallet):
+        typed = run(spark, export)
+        assert "meta_value" not in plan_text(typed)
+        assert sorted(map(repr, typed.collect())) == sorted(map(repr, run(spark, small_dir).collect()))
