@@ -20,7 +20,9 @@ from shoplens.llm.labelled_pages import labelled_pages
 from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.repeated_bytes import remove_repeated_bytes
+from shoplens.llm.sharding import shard_documents
 from shoplens.llm.suffix_tree import score_texts
+from shoplens.llm.token_alignment import align_tokenizers
 from shoplens.llm.token_counts import greedy_token_counts
 from shoplens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -34,6 +36,16 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_level_tokenizer() -> str:
+    """Path of the byte-level tokenizer."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def piece_tokenizer() -> str:
+    """Path of the sentence-piece model."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def fold(part: int, id_col: str = "doc_id") -> Column:
     """Whether a row is in one of five parts that depend on its id alone."""
     return F.crc32(F.col(id_col).cast("string")) % 5 == part
@@ -96,3 +108,15 @@ def run_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def run_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, with at most small changes."""
     return shared_passages(read_table(spark, folder, "documents"))
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a checksum of the groups."""
+    docs = read_table(spark, folder, "documents")
+    found = align_tokenizers(docs, byte_level_tokenizer(), piece_tokenizer(), whole_groups=False)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document after a uniform shuffle into eight shards."""
+    return shard_documents(read_table(spark, folder, "documents"))
