@@ -9,6 +9,9 @@ only the entities still without a code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,27 @@ from shoplens.session import materialize
 _CODE_CHARACTERS = 36
 
 
+@dataclass(frozen=True)
+class CodesInUse:
+    """Codes that may not be issued again, for a source that can look them up.
+
+    ``among`` takes candidates with a ``code_key`` column (lower-cased codes) and returns at least those of them in
+    use, in the same column; ``count`` gives the number of all codes in use.
+    """
+
+    among: Callable[[DataFrame], DataFrame]
+    count: Callable[[], int]
+
+
+def _listed(keys: DataFrame) -> CodesInUse:
+    taken = keys.select("code_key").distinct()
+    return CodesInUse(lambda candidates: taken, taken.count)
+
+
 def assign_unique_codes(
     entities: DataFrame,
     id_col: str,
-    taken_keys: DataFrame,
+    taken_keys: DataFrame | CodesInUse,
     key: str,
     kind: str,
     length: int,
@@ -30,9 +50,9 @@ def assign_unique_codes(
     """(id, code) for every distinct entity id; codes unique ignoring case.
 
     ``taken_keys`` has one column ``code_key`` of lower-cased codes already in
-    use. Raises if there are fewer codes of this length than entities and codes in use.
+    use, or looks them up. Raises if there are fewer codes of this length than entities and codes in use.
     """
-    taken = taken_keys.select("code_key").distinct()
+    taken = taken_keys if isinstance(taken_keys, CodesInUse) else _listed(taken_keys)
     pending = entities.select(id_col).distinct().withColumn("attempt", F.lit(0))
     assigned: DataFrame | None = None
     first = True
@@ -40,7 +60,7 @@ def assign_unique_codes(
         cand = pending.withColumn(
             "code", F.concat(F.lit(prefix), keyed_code(key, kind, F.col(id_col), F.col("attempt"), length))
         ).withColumn("code_key", F.lower("code"))
-        free = cand.join(taken, "code_key", "left_anti")
+        free = cand.join(taken.among(cand.select("code_key")), "code_key", "left_anti")
         if assigned is not None:
             free = free.join(assigned.select("code_key"), "code_key", "left_anti")
         owners = free.groupBy("code_key").agg(F.min(id_col).alias("_owner"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MONEY, format_utc
-from shoplens.operators.codes import assign_unique_codes
+from shoplens.operators.codes import CodesInUse, assign_unique_codes
 from shoplens.operators.ranking import rank_within
 from shoplens.session import materialize
 from shoplens.sources.shop import coupon_lookup
@@ -113,7 +113,7 @@ def attribute_referrals(
 
 def issue_rewards(
     attributions: DataFrame,
-    taken_keys: DataFrame,
+    taken_keys: DataFrame | CodesInUse,
     amount: Decimal | float | int,
     issued_at: dt.datetime,
     key: str,

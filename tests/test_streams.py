@@ -7,11 +7,16 @@ import random
 import tempfile
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.operators.throttle import throttle_visits
 from shoplens.plans.reward_jobs import ShopState
+from shoplens.sinks.keyed_table import IDS_PER_BLOCK, PARTS_TO_MERGE, KeyedTable
 from shoplens.sources.raw import RAW_SCHEMAS
+from shoplens.streaming.batches import StreamLedger
+from shoplens.streaming.revenue import read_daily_revenue, run_revenue_stream
 from shoplens.streaming.rewards import read_ledger, run_reward_stream
 from shoplens.streaming.throttle import accepted_visits, run_throttle_stream
 
@@ -116,3 +121,62 @@ def test_reward_stream_rewards_each_order_once(spark):
     assert {r.order_id for r in flags.collect()} == {101, 103, 104}
     notes = spark.read.parquet(ledger + "_outputs/order_flags").where(F.col("order_id") == 103).first().note
     assert notes.endswith("of amount 10 sent to: bob")
+
+
+def _status_rows(spark, rows):
+    """Status-log rows of (event, order, status, day and hour in March 2024)."""
+    times = [(e, o, s, dt.datetime(2024, 3, d, h, tzinfo=UTC)) for e, o, s, (d, h) in rows]
+    return spark.createDataFrame([(*r, r[-1]) for r in times], RAW_SCHEMAS["order_status_log"])
+
+
+def test_revenue_moves_to_the_day_of_an_earlier_completion(spark):
+    state = _shop_state(spark)
+    run = tempfile.mkdtemp(prefix="stream-")
+
+    def totals_after(rows):
+        _land(_status_rows(spark, rows), run + "/landing")
+        run_revenue_stream(spark, run + "/landing", orders, run + "/revenue", run + "/ck")
+        return {r.day.day: (r.completed_orders, r.net_revenue) for r in read_daily_revenue(spark, run + "/revenue").collect()}
+
+    orders = state.orders.withColumn("total", F.col("order_id").cast("decimal(18,2)"))
+    assert totals_after([(1, 101, "completed", (5, 23)), (2, 102, "completed", (5, 1)), (3, 103, "pending", (5, 1))]) == {5: (2, D("203"))}
+    # repeated later, unknown order, other case
+    later = [(4, 101, "completed", (9, 1)), (5, 999, "completed", (5, 1)), (6, 103, "Completed", (5, 1)), (7, 104, "completed", (6, 0))]
+    assert totals_after(later) == {5: (2, D("203")), 6: (1, D("104"))}
+    # an earlier completion arrives late: order 101 moves; order 104 leaves its day empty
+    moved = [(8, 101, "completed", (4, 23)), (9, 101, "completed", (4, 22)), (10, 104, "completed", (5, 3))]
+    assert totals_after(moved) == {4: (1, D("101")), 5: (2, D("206"))}
+    # an earlier hour of the same day changes nothing, and a second move counts from the latest place
+    assert totals_after([(11, 102, "completed", (5, 0)), (12, 101, "completed", (3, 0))]) == {3: (1, D("101")), 5: (2, D("206"))}
+
+
+def test_a_repeated_micro_batch_has_no_further_effect(spark):
+    ledger = StreamLedger(spark, tempfile.mkdtemp(prefix="stream-"))
+
+    def add(before):
+        return {"n": before.get("n", 0) + 1}
+
+    for batch in (0, 1, 1, 0):
+        ledger.apply("a", batch, add)
+    assert ledger.published()["n"] == 2
+    with pytest.raises(ZeroDivisionError):  # a micro-batch that fails half-way publishes nothing
+        ledger.apply("a", 2, lambda before: {"n": 1 / 0})
+    assert ledger.published()["n"] == 2
+    ledger.apply("another stream", 0, add)
+    assert ledger.published()["n"] == 3
+
+
+def test_keyed_table_reads_only_the_blocks_of_the_keys(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), StructType.fromDDL("id long, batch long"), "id")
+    assert table.lookup(spark.range(5)).count() == 0
+    first = None
+    for batch in range(PARTS_TO_MERGE * 2 + 1):
+        ids = spark.range(3).select((F.col("id") * IDS_PER_BLOCK + batch).alias("id"), F.lit(batch).cast("long").alias("batch"))
+        table = table.appended(ids)
+        first = first or table
+    assert sorted(size for _, size in table.parts) == [0, 1, 1]
+    assert table.read().count() == 3 * (PARTS_TO_MERGE * 2 + 1) and first.read().count() == 3
+    found = table.lookup(spark.createDataFrame([(IDS_PER_BLOCK + 4,), (5,), (77,), (None,)], "key long"))
+    assert sorted((r.id, r.batch) for r in found.collect()) == [(5, 5), (IDS_PER_BLOCK + 4, 4)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [key_block" in plan
