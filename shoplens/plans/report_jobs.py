@@ -19,13 +19,13 @@ from shoplens.operators import products as P
 from shoplens.operators.orders import qualifying_orders
 from shoplens.operators.periods import Period
 from shoplens.plans.customer_queries import DEFAULT_PERIODS
-from shoplens.plans.report_queries import load_gateways, load_products
+from shoplens.plans.report_queries import load_gateways
 from shoplens.session import materialize
 from shoplens.sinks.csv_reports import csv_line, literal_lines, plain_number, write_report_file
 from shoplens.sinks.snapshots import write_and_read
 from shoplens.operators.periods import MONTH_PARTITION
 from shoplens.sources.shop import ORDER_COLUMNS, with_order_month
-from shoplens.sources.typed import ShopExport, load_lines, load_orders
+from shoplens.sources.typed import ShopExport, load_lines, load_orders, load_products
 
 PERIOD_KEY = ["period_id", "role"]
 

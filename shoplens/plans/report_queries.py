@@ -15,8 +15,7 @@ from shoplens.operators import products as P
 from shoplens.operators.orders import identified_orders
 from shoplens.operators.periods import Period, one_period_id
 from shoplens.plans.customer_queries import DEFAULT_PERIODS, load_qualifying
-from shoplens.sources.shop import build_products
-from shoplens.sources.typed import ShopExport, load_lines, raw_tables
+from shoplens.sources.typed import ShopExport, load_lines, load_products, raw_tables
 
 PERIOD_KEY = ["period_id", "role"]
 
@@ -26,11 +25,6 @@ def load_gateways(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     return raw_tables(spark, data_dir).payment_gateways
 
 
-def load_products(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
-    """The product catalogue from the raw posts."""
-    return build_products(raw_tables(spark, data_dir).shop_posts)
-
-
 # ---------------------------------------------------------------- payments
 
 

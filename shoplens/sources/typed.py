@@ -22,6 +22,8 @@ class ShopExport:
     folder: str
     orders: DataFrame | None = None
     order_lines: DataFrame | None = None
+    order_coupons: DataFrame | None = None
+    products: DataFrame | None = None
     coupons: DataFrame | None = None
     users: DataFrame | None = None
 
@@ -47,6 +49,12 @@ def load_lines(spark: SparkSession, source: str | ShopExport) -> DataFrame:
     return shop.build_order_lines(raw.order_line_items, raw.order_line_meta) if built is None else built
 
 
+def load_products(spark: SparkSession, source: str | ShopExport) -> DataFrame:
+    """The product catalogue."""
+    raw, built = _raw_and_built(spark, source, "products")
+    return shop.build_products(raw.shop_posts) if built is None else built
+
+
 def load_coupons(spark: SparkSession, source: str | ShopExport) -> DataFrame:
     """Typed coupons."""
     raw, built = _raw_and_built(spark, source, "coupons")
