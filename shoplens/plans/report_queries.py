@@ -102,15 +102,17 @@ def run_rank_products(
 def product_comparison(
     spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
-    """Current cohort products with comparison values (cohorts recomputed per period)."""
+    """Current cohort products with comparison values (cohorts recomputed per period).
+
+    The comparison columns are NULL where no comparison order of the cohort holds a product line.
+    """
     qualifying = load_qualifying(spark, data_dir)
     counts = P.order_counts(qualifying, periods)
     grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, periods)
     named = P.with_product_names(P.cohort_sales(grain, counts, cohort), load_products(spark, data_dir))
     current = named.where(F.col("role") == F.lit("current"))
     comparison = named.where(F.col("role") == F.lit("comparison"))
-    comparison_empty = P.cohort_is_empty(counts, cohort, "comparison")
-    return P.compare_products(current, comparison, comparison_empty)
+    return P.compare_products(current, comparison)
 
 
 def run_compare_products(

@@ -111,20 +111,25 @@ FROM named WHERE role = 'current'
 """
 
 # One decimal, half-up, of (cur - prev) / prev * 100, computed in integers (cur, prev >= 0).
-COMPARE_PRODUCTS_SQL = ORDERS_CTE + _LINES_CTE + """
+_COMPARED = """
 , cur AS (SELECT * FROM named WHERE role = 'current'),
-prev AS (SELECT * FROM named WHERE role = 'comparison')
+prev AS (SELECT * FROM named WHERE role = 'comparison'),
+any_prev AS (SELECT count(*) > 0 AS has_prev FROM prev)
 SELECT c.product_id, c.name, c.units, c.net_sales,
-       CAST(coalesce(p.units, 0) AS BIGINT) AS prev_units,
-       CAST(coalesce(p.net_sales, 0) AS DECIMAL(18, 2)) AS prev_net_sales,
-       CASE WHEN coalesce(p.units, 0) = 0 THEN (CASE WHEN c.units > 0 THEN 100.0 ELSE 0.0 END)
+       CASE WHEN has_prev THEN CAST(coalesce(p.units, 0) AS BIGINT) END AS prev_units,
+       CASE WHEN has_prev THEN CAST(coalesce(p.net_sales, 0) AS DECIMAL(18, 2)) END AS prev_net_sales,
+       CASE WHEN NOT has_prev THEN NULL
+            WHEN coalesce(p.units, 0) = 0 THEN (CASE WHEN c.units > 0 THEN 100.0 ELSE 0.0 END)
             ELSE round((c.units - p.units) * 100.0 / p.units, 1) END AS units_change,
-       CASE WHEN coalesce(p.net_sales, 0) = 0 THEN (CASE WHEN c.net_sales > 0 THEN 100.0 ELSE 0.0 END)
+       CASE WHEN NOT has_prev THEN NULL
+            WHEN coalesce(p.net_sales, 0) = 0 THEN (CASE WHEN c.net_sales > 0 THEN 100.0 ELSE 0.0 END)
             ELSE round(CAST((c.net_sales - p.net_sales) * 100 AS DECIMAL(38, 10)) / p.net_sales, 1) END
             AS sales_change
-FROM cur c LEFT JOIN prev p ON p.product_id = c.product_id
+FROM cur c CROSS JOIN any_prev LEFT JOIN prev p ON p.product_id = c.product_id
 """
 
+COMPARE_PRODUCTS_SQL = ORDERS_CTE + _LINES_CTE + _COMPARED
+
 PRODUCT_COHORT_MATRIX_SQL = ORDERS_CTE + _LINES_CTE + """
 , cm AS (
     SELECT co.cohort, l.product_id, l.qty, l.line_total

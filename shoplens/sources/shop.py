@@ -116,8 +116,8 @@ def with_order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_month", F.trunc(F.col("order_ts").cast("date"), "month"))
 
 
-def build_order_lines(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
-    """Typed order lines: ``line_item`` rows with an integer ``_product_id``.
+def checked_order_lines(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
+    """Every ``line_item`` row typed, with the product text as stored and ``rejected``: whether it names no product.
 
     Variations roll up to their parent product id. Quantities are truncated
     toward zero and line totals rounded half-up to cents per line; missing or
@@ -131,15 +131,25 @@ def build_order_lines(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     attrs = pivot_attributes(itemmeta, "order_item_id", "meta_id", LINE_KEYS).withColumnRenamed(
         "order_item_id", "item_id"
     )
-    typed = lines.join(attrs, "item_id", "inner").select(
+    product = parse_long("_product_id")
+    return lines.join(attrs, "item_id", "left").select(
         "item_id",
         "order_id",
         "item_name",
-        parse_long("_product_id").alias("product_id"),
+        product.alias("product_id"),
         parse_truncated_long("_qty").alias("qty"),
         parse_money("_line_total").alias("line_total"),
+        F.col("_product_id").alias("product_text"),
+        product.isNull().alias("rejected"),
     )
-    return typed.where(F.col("product_id").isNotNull())
+
+
+LINE_COLUMNS = ("item_id", "order_id", "item_name", "product_id", "qty", "line_total")
+
+
+def build_order_lines(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
+    """Typed order lines: ``line_item`` rows with an integer ``_product_id``."""
+    return checked_order_lines(items, itemmeta).where(F.col("product_id").isNotNull()).select(*LINE_COLUMNS)
 
 
 def build_products(posts: DataFrame) -> DataFrame:

@@ -337,3 +337,14 @@ def test_product_ranking_by_any_measure(g1_orders, g1_periods, g2_lines, g2_prod
     values = [(getattr(r, measure), r.product_id) for r in ranked]
     keyed = sorted(values, key=lambda v: ((-v[0] if descending else v[0]), v[1]))
     assert values == keyed and [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
+
+
+def test_nothing_to_compare_with_gives_nulls(g1_orders, g1_periods, g2_lines, g2_products):
+    """A comparison period with orders, none of which holds a product line."""
+    in_comparison = [r.order_id for r in g1_orders.where("order_ts < '2024-03-01'").collect()]
+    assert in_comparison
+    lines = g2_lines.where(~F.col("order_id").isin(in_comparison))
+    named = P.with_product_names(P.product_sales(lines, g1_orders, g1_periods), g2_products)
+    rows = P.compare_products(named.where("role = 'current'"), named.where("role = 'comparison'")).collect()
+    assert rows
+    assert all((r.prev_units, r.prev_net_sales, r.units_change, r.sales_change) == (None,) * 4 for r in rows)
