@@ -17,13 +17,12 @@ from shoplens.operators import customers as C
 from shoplens.operators import payments as M
 from shoplens.operators import products as P
 from shoplens.operators.orders import qualifying_orders
-from shoplens.operators.periods import Period
+from shoplens.operators.periods import MONTH_PARTITION, Period, one_period_id
 from shoplens.plans.customer_queries import DEFAULT_PERIODS
 from shoplens.plans.report_queries import load_gateways
 from shoplens.session import materialize
-from shoplens.sinks.csv_reports import csv_line, literal_lines, plain_number, write_report_file
+from shoplens.sinks.csv_reports import csv_line, literal_lines, plain_number, write_report_files
 from shoplens.sinks.snapshots import write_and_read
-from shoplens.operators.periods import MONTH_PARTITION
 from shoplens.sources.shop import ORDER_COLUMNS, with_order_month
 from shoplens.sources.typed import ShopExport, load_lines, load_orders, load_products
 
@@ -139,16 +138,20 @@ def run_customer_report(spark: SparkSession, data_dir: str | ShopExport, periods
 def product_report(
     spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> tuple[DataFrame, bool]:
-    """Named, compared and ranked products; also says whether a comparison exists."""
+    """Named, compared and ranked products; also says whether any product was sold in the comparison period.
+
+    The comparison columns are NULL when the comparison cohort has no orders.
+    """
+    periods = one_period_id(periods)
     qualifying = materialized_qualifying(spark, data_dir)
     counts = P.order_counts(qualifying, periods)
     grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, periods)
-    named = P.with_product_names(P.cohort_sales(grain, counts, cohort), load_products(spark, data_dir))
+    named = materialize(P.with_product_names(P.cohort_sales(grain, counts, cohort), load_products(spark, data_dir)))
     current = named.where(F.col("role") == F.lit("current"))
     comparison = named.where(F.col("role") == F.lit("comparison"))
-    comparison_empty = P.cohort_is_empty(counts, cohort, "comparison")
-    compared = P.compare_products(current, comparison, comparison_empty)
-    return P.rank_products(compared, "net_sales", True), not comparison_empty
+    has_sales = not comparison.isEmpty()
+    no_orders = not has_sales and P.cohort_is_empty(counts, cohort, "comparison")
+    return P.rank_products(P.compare_products(current, comparison, no_orders), "net_sales", True), has_sales
 
 
 def run_product_report(spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all") -> DataFrame:
@@ -171,7 +174,7 @@ def run_export_product_report_csv(
     periods: Sequence[Period] = DEFAULT_PERIODS,
     run_date: dt.date | None = None,
 ) -> DataFrame:
-    """Product report CSV (3 columns, or 7 with a comparison); returns the file's lines."""
+    """Product report CSV (3 columns, or 7 if products were sold in the comparison period); returns the lines of its files."""
     report, has_comparison = product_report(spark, data_dir, cohort, periods)
     head = literal_lines(
         spark,
@@ -192,8 +195,8 @@ def run_export_product_report_csv(
     header = literal_lines(spark, 1, [columns])
     body = report.select(F.lit(2).alias("section"), F.col("rank").alias("row"), csv_line(*fields).alias("line"))
     day = run_date or dt.date.today()
-    path = write_report_file(head.unionByName(header).unionByName(body), None, f"report-products-{day:%Y-%m-%d}.csv")
-    return spark.read.text(path)
+    paths = write_report_files(head.unionByName(header).unionByName(body), None, f"report-products-{day:%Y-%m-%d}.csv")
+    return spark.read.text(paths)
 
 
 def run_export_customer_report_csv(
@@ -291,5 +294,5 @@ def run_export_customer_report_csv(
     for b in blocks[1:]:
         lines = lines.unionByName(b)
     day = run_date or dt.date.today()
-    path = write_report_file(lines, None, f"report-clients-{day:%Y-%m-%d}.csv")
-    return spark.read.text(path)
+    paths = write_report_files(lines, None, f"report-clients-{day:%Y-%m-%d}.csv")
+    return spark.read.text(paths)

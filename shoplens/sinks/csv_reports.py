@@ -1,8 +1,9 @@
 """CSV report files: a title block, then sections of quoted rows.
 
-The report body is small (a few rows per section), but it is still built as a
-DataFrame of ordered lines with JVM-side string functions, written by one
-task, and the single part file is moved to the report's file name. Fields are
+The report is a DataFrame of numbered lines, built with JVM-side string functions.
+Each file of up to a million lines is sorted and written by a task of its own and then
+moved to its name, so a long report is several files in order, none of them too long for
+a spreadsheet. Fields are
 quoted the way common spreadsheet exports quote them: when they contain a
 comma, quote, backslash or whitespace. The first line starts with a UTF-8 byte
 order mark so spreadsheet tools detect the encoding.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.session import new_version_dir
 
+LINES_PER_FILE = 1_000_000
 BOM = "\ufeff"  # UTF-8 byte order mark, written before the first line
 
 
@@ -55,18 +57,30 @@ def plain_number(c: Column) -> Column:
     return F.when(text.contains("."), trimmed).otherwise(text)
 
 
-def write_report_file(lines: DataFrame, folder: str | None, file_name: str) -> str:
-    """Write ordered (section, row, line) rows as one UTF-8 file with BOM; returns its path."""
+def write_report_files(
+    lines: DataFrame, folder: str | None, file_name: str, lines_per_file: int = LINES_PER_FILE
+) -> list[str]:
+    """Write (section, row, line) rows in this order as UTF-8 text; returns the paths of the files in order.
+
+    The first file has the given name. Rows from ``lines_per_file`` on, which only the last section may have, go on in
+    files numbered from 2: put end to end, the files are the report.
+    """
     spark = lines.sparkSession
     target_dir = folder or new_version_dir(spark, "reports")
     staging = target_dir + "/_staging"
-    one_task = lines.repartition(1).sortWithinPartitions("section", "row")  # sorted by the task that writes the file
-    one_task.select(F.col("line").alias("value")).write.mode("errorifexists").text(staging)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = staging_path.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    final = jvm.org.apache.hadoop.fs.Path(target_dir + "/" + file_name)
-    fs.rename(parts[0], final)
-    return target_dir + "/" + file_name
+    numbered = lines.withColumn("file", F.floor(F.col("row") / lines_per_file).cast("int"))
+    in_order = numbered.repartition("file").sortWithinPartitions("file", "section", "row")
+    in_order.select("file", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("file").text(staging)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = [s.getPath().getName() for s in fs.listStatus(path(staging))]
+    stem, dot, ending = file_name.rpartition(".")
+    written = []
+    for number in sorted(int(name.removeprefix("file=")) for name in numbers if name.startswith("file=")):
+        parts = [s.getPath() for s in fs.listStatus(path(f"{staging}/file={number}")) if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"lines of one report file lie in {len(parts)} files under {staging}")
+        written.append(f"{target_dir}/{file_name if not number else f'{stem}-{number + 1}{dot}{ending}'}")
+        if not fs.rename(parts[0], path(written[-1])):
+            raise RuntimeError(f"{written[-1]} could not be written")
+    return written

@@ -9,7 +9,8 @@ from decimal import Decimal as D
 
 from shoplens.plans import report_jobs as RJ
 from shoplens.plans import wallet_jobs as W
-from shoplens.sinks.csv_reports import BOM
+from shoplens.operators.periods import report_periods
+from shoplens.sinks.csv_reports import BOM, write_report_files
 
 
 def _file_text(spark, df) -> str:
@@ -42,6 +43,22 @@ def test_product_csv_round_trip(spark, sf_dir):
     assert sales == sorted(sales, reverse=True)
 
 
+def test_long_reports_are_several_files_in_order(spark, tmp_path):
+    head = spark.createDataFrame([(0, 0, "title"), (1, 0, "header")], "section int, row int, line string")
+    body = spark.range(1, 26).selectExpr("2 as section", "cast(id as int) as row", "concat('line ', id) as line")
+    files = write_report_files(body.repartition(7).unionByName(head), str(tmp_path / "report"), "sales.csv", lines_per_file=10)
+    assert [f.rsplit("/", 1)[1] for f in files] == ["sales.csv", "sales-2.csv", "sales-3.csv"]
+    text = "".join(open(f, encoding="utf-8").read() for f in files)
+    assert text.splitlines() == ["title", "header", *(f"line {i}" for i in range(1, 26))]
+
+
+def test_product_csv_without_comparison_sales_has_three_columns(spark, sf_dir):
+    early = report_periods("first", "2021-01-01", "2021-06-30", "previous_year")  # the shop had no orders the year before
+    rows = list(csv.reader(io.StringIO(_file_text(spark, RJ.run_export_product_report_csv(spark, sf_dir, periods=early)))))
+    assert rows[4] == ["Product Name", "Current Units", "Current Revenue"]
+    assert len(rows) > 5 and {len(r) for r in rows[5:]} == {3}
+
+
 def test_customer_csv_sections(spark, sf_dir):
     text = _file_text(spark, RJ.run_export_customer_report_csv(spark, sf_dir))
     rows = list(csv.reader(io.StringIO(text[len(BOM):])))
