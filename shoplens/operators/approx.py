@@ -1,80 +1,65 @@
 """Approximate distinct-customer counts from mergeable daily sketches.
 
-One HyperLogLog sketch of customer emails is kept per order day. Any period's
-estimate is the union of its days' sketches, so a dashboard over many periods
-reads one small row per day instead of every order. With 2^16 registers the
-relative standard error is about 0.4%, and small counts (up to several
-thousand) are held as exact coupon lists, so they come out exact.
-
-New customers (first order ever inside the period) are an exact count over
-the per-customer history, which is additive per first-order day.
+One small row is kept per order day: the number of orders and a Theta sketch of the
+customers' emails. Sketches of days can be united and subtracted, so the customers
+of any period, and those of them who never ordered before it, follow from these rows
+alone. Building them needs no shuffle by customer: partial sketches of a day are
+merged within each task first.
+
+A sketch holds up to 2^18 emails and is exact below that. Beyond, the standard error of a
+count is about the square root of (all customers compared) / (2^18 * count): 0.2% for the customers
+of a period, and 2.8% for new customers who are one in 200 of all customers so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.customers import PERIOD_KEY, first_orders, order_count
-from shoplens.operators.orders import identified_orders
+from shoplens.operators.customers import PERIOD_KEY
 from shoplens.operators.periods import Period, period_keys
 
-LG_CONFIG_K = 16
+LG_ENTRIES = 18
 
 
-def daily_sketches(qualifying: DataFrame) -> DataFrame:
-    """(day, sketch): one email sketch per order day; partial sketches merge before the shuffle."""
-    return (
-        identified_orders(qualifying)
-        .groupBy(F.col("order_ts").cast("date").alias("day"))
-        .agg(F.hll_sketch_agg("email", LG_CONFIG_K).alias("sketch"))
+def daily_customers(qualifying: DataFrame) -> DataFrame:
+    """(day, total_orders, sketch): all orders of each day, and a sketch of the emails on them."""
+    return qualifying.groupBy(F.col("order_ts").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("total_orders"), F.theta_sketch_agg("email", LG_ENTRIES).alias("sketch")
     )
 
 
-def _days_in_periods(days: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    keys = F.broadcast(period_keys(days.sparkSession, periods))
-    return days.join(keys, (days["day"] >= keys["start"]) & (days["day"] < keys["end_excl"]), "inner")
+def _united(condition: Column) -> Column:
+    return F.theta_union_agg(F.when(condition, F.col("sketch")), LG_ENTRIES)
 
 
-def unique_estimates(sketches: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Estimated distinct customers per period from a (day, sketch) table.
+def approx_key_metrics(days: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Exact total orders and estimated unique and new customers per period, from the rows of :func:`daily_customers`.
 
-    The table can be the output of :func:`daily_sketches` written once by a
-    load job; a dashboard then unions only the days of each period.
+    New customers are those of the period without those of any earlier day.
     """
-    return (
-        _days_in_periods(sketches, periods)
-        .groupBy(*PERIOD_KEY)
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_unique"))
+    keys = period_keys(days.sparkSession, periods)
+    until = days.where(F.col("day") < F.lit(max(p.end_excl for p in periods)))
+    inside = F.col("day") >= F.col("start")
+    merged = until.join(F.broadcast(keys), F.col("day") < F.col("end_excl")).groupBy(*PERIOD_KEY).agg(
+        F.sum(F.when(inside, F.col("total_orders"))).alias("total_orders"),
+        _united(inside).alias("customers"),
+        _united(~inside).alias("earlier"),
     )
-
-
-def approx_key_metrics(qualifying: DataFrame, periods: Sequence[Period], sketches: DataFrame | None = None) -> DataFrame:
-    """Exact total orders, estimated unique customers and new customers per period."""
-    spark = qualifying.sparkSession
-    unique = unique_estimates(sketches if sketches is not None else daily_sketches(qualifying), periods)
-    firsts = first_orders(qualifying).select(F.col("first_ts").cast("date").alias("day"))
-    new = _days_in_periods(firsts, periods).groupBy(*PERIOD_KEY).agg(F.count(F.lit(1)).alias("approx_new"))
-    keys = period_keys(spark, periods).select(*PERIOD_KEY)
-    return (
-        keys.join(order_count(qualifying, periods), PERIOD_KEY, "left")
-        .join(unique, PERIOD_KEY, "left")
-        .join(new, PERIOD_KEY, "left")
-        .select(
-            *PERIOD_KEY,
-            F.coalesce("total_orders", F.lit(0).cast("bigint")).alias("total_orders"),
-            F.coalesce("approx_unique", F.lit(0)).cast("double").alias("approx_unique"),
-            F.coalesce("approx_new", F.lit(0)).cast("double").alias("approx_new"),
-        )
+    estimates = merged.select(
+        *PERIOD_KEY,
+        "total_orders",
+        F.theta_sketch_estimate("customers").cast("double").alias("approx_unique"),
+        F.theta_sketch_estimate(F.theta_difference("customers", "earlier")).cast("double").alias("approx_new"),
     )
+    filled = keys.select(*PERIOD_KEY).join(estimates, PERIOD_KEY, "left")
+    return filled.na.fill(0, ["total_orders", "approx_unique", "approx_new"])
 
 
-def approx_monthly_unique_customers(qualifying: DataFrame) -> DataFrame:
-    """Estimated distinct customers per calendar month with identified orders."""
-    return (
-        daily_sketches(qualifying)
-        .groupBy(F.trunc("day", "month").alias("month"))
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_customers"))
-    )
+def approx_monthly_unique_customers(days: DataFrame) -> DataFrame:
+    """Estimated distinct customers per calendar month with identified orders, from the rows of :func:`daily_customers`."""
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", LG_ENTRIES)).cast("double")
+    months = days.groupBy(F.trunc("day", "month").alias("month")).agg(estimate.alias("approx_customers"))
+    return months.where(F.col("approx_customers") > 0)

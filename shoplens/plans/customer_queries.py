@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MONEY, share
 from shoplens.operators import customers as C
-from shoplens.operators.approx import approx_key_metrics, approx_monthly_unique_customers
+from shoplens.operators.approx import approx_key_metrics, approx_monthly_unique_customers, daily_customers
 from shoplens.operators.orders import identified_orders, qualifying_orders, with_net_revenue
 from shoplens.operators.periods import (
     PRESETS,
@@ -240,14 +240,20 @@ def run_monthly_key_metrics_history(spark: SparkSession, data_dir: str | ShopExp
     )
 
 
+def load_daily_customers(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
+    """Orders and customer sketch of every day: those stored before, if the export names them."""
+    stored = data_dir.daily_customers if isinstance(data_dir, ShopExport) else None
+    return daily_customers(load_qualifying(spark, data_dir)) if stored is None else stored
+
+
 def run_approx_key_metrics(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Exact total orders with sketch-estimated unique and new customers per period."""
-    return approx_key_metrics(load_qualifying(spark, data_dir), periods)
+    return approx_key_metrics(load_daily_customers(spark, data_dir), periods)
 
 
 def run_approx_monthly_unique_customers(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Sketch-estimated distinct customers per calendar month."""
-    return approx_monthly_unique_customers(load_qualifying(spark, data_dir))
+    return approx_monthly_unique_customers(load_daily_customers(spark, data_dir))
 
 
 def run_new_vs_returning(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:

@@ -26,6 +26,7 @@ class ShopExport:
     products: DataFrame | None = None
     coupons: DataFrame | None = None
     users: DataFrame | None = None
+    daily_customers: DataFrame | None = None
 
 
 def _raw_and_built(spark: SparkSession, source: str | ShopExport, name: str) -> tuple[RawTables, DataFrame | None]:

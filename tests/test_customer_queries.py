@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.operators.approx import approx_key_metrics, daily_customers
+from shoplens.operators.periods import report_periods
 from shoplens.plans import customer_queries as Q
 from shoplens.plans import customer_sql as S
+from shoplens.plans import load_jobs
+from shoplens.sources.typed import ShopExport
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -59,3 +63,23 @@ def test_approximate_counts_are_exact_when_small(spark, duck, sf_dir):
     assert set(monthly) == set(truth)
     for month, n in truth.items():
         assert abs(monthly[month] - n) <= (0 if n < 1000 else 0.05 * n)
+
+
+def test_sketches_estimate_within_five_percent(spark):
+    """600,000 customers, of whom an eighth order in the period for the first time, are far more than a sketch holds."""
+    first = spark.range(600_000).selectExpr("concat('c', id) as email", "if(id % 8 = 0, 300, id % 200) as n")
+    later = spark.range(0, 600_000, 3).selectExpr("concat('c', id) as email", "310 as n")
+    orders = first.union(later).selectExpr("email", "cast(date_add(date'2024-01-01', cast(n as int)) as timestamp_ntz) as order_ts")
+    period = report_periods("p", "2024-10-01", "2024-12-31")[:1]
+    (row,) = approx_key_metrics(daily_customers(orders), period).collect()
+    unique, new = 600_000 // 8 + 200_000 - 25_000, 600_000 // 8
+    assert row.total_orders == 275_000
+    assert abs(row.approx_unique - unique) < 0.05 * unique and abs(row.approx_new - new) < 0.05 * new
+
+
+def test_dashboard_reads_stored_days_only(spark, sf_dir, tmp_path):
+    days = load_jobs.run_build_daily_customers(spark, sf_dir)
+    stored = Q.run_approx_key_metrics(spark, ShopExport(str(tmp_path), daily_customers=days))  # no raw table there
+    assert sorted(stored.collect()) == sorted(Q.run_approx_key_metrics(spark, sf_dir).collect())
+    empty = report_periods("none", "1999-01-01", "1999-01-31")[:1]
+    assert [tuple(r)[2:] for r in Q.run_approx_key_metrics(spark, sf_dir, empty).collect()] == [(0, 0.0, 0.0)]
