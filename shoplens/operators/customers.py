@@ -251,7 +251,8 @@ def order_frequency(customers: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_name(n: F.Column) -> F.Column:
+def lifetime_bucket(n: F.Column) -> F.Column:
+    """Name of the bucket that a customer with ``n`` orders belongs to."""
     expr = None
     for orders, key in BUCKETS:
         cond = n >= F.lit(orders) if orders == BUCKETS[-1][0] else n == F.lit(orders)
@@ -270,7 +271,7 @@ def _histogram(customers: DataFrame, count_col: str) -> DataFrame:
     n = F.coalesce(F.col("customers"), _zero())
     return filled.select(
         *PERIOD_KEY,
-        _bucket_name(F.col("bucket_n")).alias("bucket"),
+        lifetime_bucket(F.col("bucket_n")).alias("bucket"),
         n.alias("customers"),
         share(n, F.col("active")).alias("share"),
     )

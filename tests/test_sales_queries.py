@@ -1,4 +1,4 @@
-"""Basket, retention, coupon and statement queries against reference SQL, and hand-sized cases (rows made up for the tests)."""
+"""Basket, retention, coupon, referral and statement queries against reference SQL, and hand-sized cases (rows made up for the tests)."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ import pytest
 
 from shoplens.operators.baskets import products_bought_together
 from shoplens.operators.retention import acquisition_products, customer_months, customer_retention, first_purchases
+from shoplens.plans import referral_queries as RQ
+from shoplens.plans import referral_reports_sql as RS
 from shoplens.plans import sales_queries as Q
 from shoplens.plans import sales_sql as S
 from tests.compare import assert_same_rows
@@ -23,6 +25,10 @@ CASES = [
     (Q.run_acquisition_products, S.ACQUISITION_PRODUCTS_SQL),
     (Q.run_monthly_sales_statement, S.MONTHLY_SALES_STATEMENT_SQL),
     (Q.run_coupon_usage_by_source, S.COUPON_USAGE_BY_SOURCE_SQL),
+    (RQ.run_referral_funnel, RS.REFERRAL_FUNNEL_SQL),
+    (RQ.run_referral_abuse_audit, RS.REFERRAL_ABUSE_AUDIT_SQL),
+    (RQ.run_crm_coupon_gaps, RS.CRM_COUPON_GAPS_SQL),
+    (RQ.run_crm_segment_updates, RS.CRM_SEGMENT_UPDATES_SQL),
 ]
 
 
@@ -33,6 +39,7 @@ def test_matches_reference_sql(spark, folder, run, sql):
     if not os.path.isdir(path):
         pytest.skip(f"no tables in {folder}")
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
     df = run(spark, path)
