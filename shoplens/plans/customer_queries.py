@@ -31,19 +31,23 @@ DEFAULT_PERIODS: tuple[Period, ...] = tuple(report_periods("q4", "2024-10-01", "
 DEFAULT_AS_OF = dt.date(2025, 1, 10)
 
 
-def load_qualifying(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
-    """Typed orders in a reportable status, with the lower-cased email identity."""
-    return qualifying_orders(load_orders(spark, data_dir))
+def load_qualifying(spark: SparkSession, data_dir: str | ShopExport, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed orders in a reportable status, with the lower-cased email identity.
+
+    ``columns`` names the attributes that are needed besides the email; all if not given.
+    """
+    needed = None if columns is None else ["billing_email", *columns]
+    return qualifying_orders(load_orders(spark, data_dir, needed))
 
 
 def run_qualifying_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Every completed or processing order of all history with its email identity."""
-    return load_qualifying(spark, data_dir).select("order_id", "order_ts", "status", "email")
+    return load_qualifying(spark, data_dir, []).select("order_id", "order_ts", "status", "email")
 
 
 def run_identified_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Qualifying orders that carry an email, with the email lower-cased."""
-    return identified_orders(load_qualifying(spark, data_dir)).select("order_id", "order_ts", "email")
+    return identified_orders(load_qualifying(spark, data_dir, [])).select("order_id", "order_ts", "email")
 
 
 def run_net_revenue_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
@@ -56,7 +60,7 @@ def run_tag_periods(
     spark: SparkSession, data_dir: str | ShopExport, as_of: dt.date | str = DEFAULT_AS_OF, presets: Sequence[str] = PRESETS
 ) -> DataFrame:
     """Each qualifying order labelled with every date preset (as of a day) that contains it."""
-    tagged = tag_periods(load_qualifying(spark, data_dir), preset_periods(as_of, presets))
+    tagged = tag_periods(load_qualifying(spark, data_dir, []), preset_periods(as_of, presets))
     return tagged.select(
         "order_id",
         "period_id",
@@ -74,7 +78,7 @@ def run_tag_comparison(
 ) -> DataFrame:
     """Qualifying orders labelled current or comparison for a main range and a comparison mode."""
     periods = report_periods("main", start, last_day, mode)
-    tagged = tag_periods(load_qualifying(spark, data_dir), periods)
+    tagged = tag_periods(load_qualifying(spark, data_dir, []), periods)
     return tagged.select(
         "order_id",
         "role",
@@ -87,24 +91,24 @@ def run_cohort_orders(
     spark: SparkSession, data_dir: str | ShopExport, cohort: str = "all", periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """A period's identified orders of one cohort (all, new or returning) with in-period counts."""
-    return C.cohort_orders(load_qualifying(spark, data_dir), periods, cohort)
+    return C.cohort_orders(load_qualifying(spark, data_dir, []), periods, cohort)
 
 
 def run_order_count(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Qualifying orders per period, with or without email."""
-    return C.order_count(load_qualifying(spark, data_dir), periods)
+    return C.order_count(load_qualifying(spark, data_dir, []), periods)
 
 
 def run_first_orders(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Each customer's first and last qualifying order time and lifetime order count."""
-    return C.first_orders(load_qualifying(spark, data_dir)).select("email", "first_ts", "last_ts", "lifetime_orders")
+    return C.first_orders(load_qualifying(spark, data_dir, [])).select("email", "first_ts", "last_ts", "lifetime_orders")
 
 
 def run_new_returning_orders(
     spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS
 ) -> DataFrame:
     """Each in-period identified order flagged new or returning by the customer's first order."""
-    qualifying = load_qualifying(spark, data_dir)
+    qualifying = load_qualifying(spark, data_dir, [])
     tagged = tag_periods(identified_orders(qualifying), periods)
     history = materialize(C.first_orders(qualifying).select("email", "first_ts"))  # lets the join split a hot email
     start_ts = F.col("start").cast("timestamp_ntz")
@@ -243,7 +247,7 @@ def run_monthly_key_metrics_history(spark: SparkSession, data_dir: str | ShopExp
 def load_daily_customers(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Orders and customer sketch of every day: those stored before, if the export names them."""
     stored = data_dir.daily_customers if isinstance(data_dir, ShopExport) else None
-    return daily_customers(load_qualifying(spark, data_dir)) if stored is None else stored
+    return daily_customers(load_qualifying(spark, data_dir, [])) if stored is None else stored
 
 
 def run_approx_key_metrics(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:

@@ -30,25 +30,25 @@ def load_gateways(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
 
 def run_payment_counts(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Identified in-period orders per raw payment gateway id."""
-    return M.payment_counts(load_qualifying(spark, data_dir), periods).select(*PERIOD_KEY, "gateway_id", "orders")
+    return M.payment_counts(load_qualifying(spark, data_dir, ["payment_method"]), periods).select(*PERIOD_KEY, "gateway_id", "orders")
 
 
 def run_payment_mix(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Payment methods per period by display title, card gateways folded, ranked by orders."""
-    counts = M.payment_counts(load_qualifying(spark, data_dir), periods)
+    counts = M.payment_counts(load_qualifying(spark, data_dir, ["payment_method"]), periods)
     return M.payment_mix(counts, load_gateways(spark, data_dir))
 
 
 def run_payment_share(spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period] = DEFAULT_PERIODS) -> DataFrame:
     """Each payment method's share of all qualifying orders of the period."""
-    qualifying = load_qualifying(spark, data_dir)
+    qualifying = load_qualifying(spark, data_dir, ["payment_method"])
     mix = M.payment_mix(M.payment_counts(qualifying, periods), load_gateways(spark, data_dir))
     return M.payment_share(mix, C.order_count(qualifying, periods))
 
 
 def run_payment_mix_history(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Folded payment mix for every calendar month, as a share of all qualifying orders of the month."""
-    qualifying = load_qualifying(spark, data_dir).withColumn("month", F.trunc(F.col("order_ts").cast("date"), "month"))
+    qualifying = load_qualifying(spark, data_dir, ["payment_method"]).withColumn("month", F.trunc(F.col("order_ts").cast("date"), "month"))
     counts = M.gateway_counts(identified_orders(qualifying), ["month"])
     folded = M.fold_methods(counts, load_gateways(spark, data_dir), ["month"])
     totals = qualifying.groupBy("month").agg(F.count(F.lit(1)).alias("total_orders"))
@@ -63,7 +63,7 @@ def run_payment_mix_history(spark: SparkSession, data_dir: str | ShopExport) ->
 def _product_sales(
     spark: SparkSession, data_dir: str | ShopExport, periods: Sequence[Period], cohort: str
 ) -> DataFrame:
-    return P.product_sales(load_lines(spark, data_dir), load_qualifying(spark, data_dir), periods, cohort)
+    return P.product_sales(load_lines(spark, data_dir), load_qualifying(spark, data_dir, []), periods, cohort)
 
 
 def run_product_sales(
@@ -106,7 +106,7 @@ def product_comparison(
 
     The comparison columns are NULL where no comparison order of the cohort holds a product line.
     """
-    qualifying = load_qualifying(spark, data_dir)
+    qualifying = load_qualifying(spark, data_dir, [])
     counts = P.order_counts(qualifying, periods)
     grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, periods)
     named = P.with_product_names(P.cohort_sales(grain, counts, cohort), load_products(spark, data_dir))
@@ -127,7 +127,7 @@ def run_product_cohort_matrix(
 ) -> DataFrame:
     """Units and net sales per product for all three cohorts of the current period."""
     current = [p for p in one_period_id(periods) if p.role == "current"]
-    qualifying = load_qualifying(spark, data_dir)
+    qualifying = load_qualifying(spark, data_dir, [])
     grain = P.customer_product_grain(load_lines(spark, data_dir), qualifying, current)
     return P.cohort_matrix(grain, P.order_counts(qualifying, current))
 

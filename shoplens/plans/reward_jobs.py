@@ -203,8 +203,14 @@ def run_reward_statement(spark: SparkSession, data_dir: str, now: dt.datetime =
 
 
 def coupon_snapshot(coupons: DataFrame) -> DataFrame:
-    """The coupon snapshot layout used for upserts: code, status, amount, allow-list."""
-    return coupons.select("code", "status", "amount", "allowed_emails")
+    """The coupon snapshot layout used for upserts: code, status, amount, allow-list.
+
+    One row per code ignoring case: of several coupons the one with the lowest id, where ids are given.
+    """
+    columns = ["code", "status", "amount", "allowed_emails"]
+    order = F.col("coupon_id") if "coupon_id" in coupons.columns else F.struct(*columns)
+    first = coupons.groupBy(F.lower("code").alias("code_key")).agg(F.min_by(F.struct(*columns), order).alias("c"))
+    return first.select("c.*")
 
 
 def upsert_coupon_snapshot(current: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from shoplens.sources.typed import ShopExport, load_lines, load_products, raw_ta
 
 def run_products_bought_together(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
     """Product pairs that share orders, with their lift, for bundles and recommendations."""
-    return B.products_bought_together(B.order_products(load_lines(spark, data_dir), load_qualifying(spark, data_dir)))
+    return B.products_bought_together(B.order_products(load_lines(spark, data_dir), load_qualifying(spark, data_dir, [])))
 
 
 def run_customer_retention(spark: SparkSession, data_dir: str | ShopExport) -> DataFrame:
@@ -38,4 +38,4 @@ def run_coupon_usage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and discount of every applied coupon code, told apart by where the code comes from."""
     raw = raw_tables(spark, data_dir)
     amounts = S.item_amounts(raw.order_line_items, raw.order_line_meta)
-    return S.coupon_usage_by_source(load_qualifying(spark, data_dir), amounts, S.referral_codes(raw.shop_posts, raw.shop_postmeta))
+    return S.coupon_usage_by_source(load_qualifying(spark, data_dir, []), amounts, S.referral_codes(raw.shop_posts, raw.shop_postmeta))

@@ -8,6 +8,8 @@ downstream operator works on typed columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,45 +57,54 @@ def _posts_of_type(posts: DataFrame, post_type: str) -> DataFrame:
     return posts.where(F.col("post_type") == F.lit(post_type))
 
 
-def order_attributes(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
-    """Order posts (any status) joined with their raw attribute text."""
+# Typed order columns and the attribute that each is read from.
+_ORDER_SOURCES = {
+    "billing_email": "_billing_email",
+    "user_id": "_customer_user",
+    "payment_method": "_payment_method",
+    "total": "_order_total",
+    "order_tax": "_order_tax",
+    "shipping_tax": "_order_shipping_tax",
+    "cart_tax": "_cart_tax",
+    "reward_processed": "_referral_reward_processed",
+}
+
+
+def order_attributes(posts: DataFrame, postmeta: DataFrame, keys: Sequence[str] = ORDER_KEYS) -> DataFrame:
+    """Order posts (any status) joined with the raw text of the attributes ``keys``."""
     orders = _posts_of_type(posts, "shop_order").select(
         F.col("ID").alias("order_id"),
         F.col("post_date").alias("order_ts"),
         F.col("post_status").alias("status"),
     )
-    attrs = pivot_attributes(postmeta, "post_id", "meta_id", ORDER_KEYS).withColumnRenamed("post_id", "order_id")
+    attrs = pivot_attributes(postmeta, "post_id", "meta_id", keys).withColumnRenamed("post_id", "order_id")
     return orders.join(attrs, "order_id", "left")
 
 
-def build_orders(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+def build_orders(posts: DataFrame, postmeta: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed row per order post, whatever its status.
 
     Money text that is missing or not a plain decimal number becomes 0 and is
-    flagged in ``bad_money`` so loads can report it.
+    flagged in ``bad_money`` so loads can report it. With ``columns``, only those are read from the
+    attributes, and there is no flag.
     """
-    raw = order_attributes(posts, postmeta)
-    money = {
-        "total": "_order_total",
-        "order_tax": "_order_tax",
-        "shipping_tax": "_order_shipping_tax",
-        "cart_tax": "_cart_tax",
-    }
-    parsed = {name: parse_money(F.col(key)) for name, key in money.items()}
+    wanted = {name: key for name, key in _ORDER_SOURCES.items() if columns is None or name in columns}
+    parsed = {}
     bad = F.lit(False)
-    for expr in parsed.values():
-        bad = bad | expr.isNull()
-    return raw.select(
-        "order_id",
-        "order_ts",
-        "status",
-        F.col("_billing_email").alias("billing_email"),
-        parse_long("_customer_user").alias("user_id"),
-        F.col("_payment_method").alias("payment_method"),
-        *[F.coalesce(expr, F.lit(0).cast(MONEY)).alias(name) for name, expr in parsed.items()],
-        parse_bool_yes("_referral_reward_processed").alias("reward_processed"),
-        bad.alias("bad_money"),
-    )
+    for name, key in wanted.items():
+        value = F.col(key)
+        if key in ORDER_MONEY_KEYS:
+            amount = parse_money(key)
+            bad = bad | amount.isNull()
+            value = F.coalesce(amount, F.lit(0).cast(MONEY))
+        elif name == "user_id":
+            value = parse_long(key)
+        elif name == "reward_processed":
+            value = parse_bool_yes(key)
+        parsed[name] = value
+    typed = [value.alias(name) for name, value in parsed.items()]
+    flag = [bad.alias("bad_money")] if columns is None else []
+    return order_attributes(posts, postmeta, [*wanted.values()]).select("order_id", "order_ts", "status", *typed, *flag)
 
 
 ORDER_COLUMNS = (

@@ -7,6 +7,7 @@ folder; jobs then read those and leave the key-value tables alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,10 @@ def raw_tables(spark: SparkSession, source: str | ShopExport) -> RawTables:
     return RawTables(spark, source.folder if isinstance(source, ShopExport) else source)
 
 
-def load_orders(spark: SparkSession, source: str | ShopExport) -> DataFrame:
-    """Typed orders of every status."""
+def load_orders(spark: SparkSession, source: str | ShopExport, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed orders of every status. From a raw export, only the attributes behind ``columns`` are read, if given."""
     raw, built = _raw_and_built(spark, source, "orders")
-    return shop.build_orders(raw.shop_posts, raw.shop_postmeta) if built is None else built
+    return shop.build_orders(raw.shop_posts, raw.shop_postmeta, columns) if built is None else built
 
 
 def load_lines(spark: SparkSession, source: str | ShopExport) -> DataFrame:

@@ -16,6 +16,8 @@ from shoplens.operators import referrals as R
 from shoplens.operators import wallet as W
 from shoplens.operators.orders import qualifying_orders
 from shoplens.operators.periods import comparison_range, preset_range, report_periods
+from shoplens.plans.customer_queries import load_qualifying
+from shoplens.plans.reward_jobs import upsert_coupon_snapshot
 
 ORDER_SCHEMA = (
     "order_id long, order_ts timestamp_ntz, status string, billing_email string, user_id long, "
@@ -348,3 +350,17 @@ def test_nothing_to_compare_with_gives_nulls(g1_orders, g1_periods, g2_lines, g2
     rows = P.compare_products(named.where("role = 'current'"), named.where("role = 'comparison'")).collect()
     assert rows
     assert all((r.prev_units, r.prev_net_sales, r.units_change, r.sales_change) == (None,) * 4 for r in rows)
+
+
+def test_coupon_snapshot_has_one_row_per_code(spark):
+    schema = "coupon_id long, code string, status string, amount decimal(18,2), allowed_emails array<string>"
+    old = spark.createDataFrame([(3, "SPRING", "publish", D("5"), []), (2, "spring", "draft", D("7"), ["a@b.c"]), (4, "fall", "publish", D("1"), [])], schema)
+    new = spark.createDataFrame([(9, "Fall", "publish", D("2"), []), (8, "FALL", "publish", D("3"), [])], schema)
+    merged = upsert_coupon_snapshot(old, new)
+    assert {(r.code, r.amount) for r in merged.collect()} == {("spring", D("7.00")), ("FALL", D("3.00"))}
+    assert sorted(upsert_coupon_snapshot(merged, new).collect()) == sorted(merged.collect())
+
+
+def test_order_pivot_reads_only_the_needed_attributes(spark, sf_dir):
+    plan = load_qualifying(spark, sf_dir, [])._jdf.queryExecution().executedPlan().toString()
+    assert "_billing_email" in plan and "_order_total" not in plan
