@@ -1,7 +1,7 @@
 """Tables that grow by small batches and are looked up by key without reading all of them.
 
 Rows lie in folders by key block: a range of ids for whole-number keys, so that rows of
-one time lie together, and a hash for text keys. A lookup reads only the blocks of the keys
+one time lie together, and a hash for text keys, with as many blocks as the rows need. A lookup reads only the blocks of the keys
 it is given. Every batch adds one part; when there are many parts of one size, they are
 merged into one of the next, so that a row is rewritten only a few times however
 long the table grows.
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 IDS_PER_BLOCK = 1_000_000
-TEXT_BLOCKS = 1024
+TEXTS_PER_BLOCK = 100_000
+MOST_TEXT_BLOCKS = 1024
 PARTS_TO_MERGE = 8
 # A lookup of keys in more blocks than this reads the table as a whole and lets the join pick the rows.
 MOST_LISTED_BLOCKS = 2048
@@ -26,31 +27,37 @@ _BLOCK = "key_block"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A version of a keyed table: its ``folder``, ``schema``, ``key`` column and ``parts`` (name and size class of each)."""
+    """A version of a keyed table: its ``folder``, ``schema``, ``key`` column and ``parts``.
+
+    A part has a name, a size class and, for text keys, its number of blocks.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: str
-    parts: tuple[tuple[str, int], ...] = ()
+    parts: tuple[tuple[str, int, int], ...] = ()
+
+    def _by_range(self) -> bool:
+        return isinstance(self.schema[self.key].dataType, (LongType, IntegerType))
 
-    def _block(self) -> Column:
+    def _block(self, blocks: int) -> Column:
         key = F.col(self.key)
-        if isinstance(self.schema[self.key].dataType, (LongType, IntegerType)):
-            return F.floor(key / IDS_PER_BLOCK).cast("long")
-        return F.pmod(F.xxhash64(key), F.lit(TEXT_BLOCKS)).cast("long")
+        block = F.floor(key / IDS_PER_BLOCK) if self._by_range() else F.pmod(F.xxhash64(key), F.lit(blocks))
+        return block.cast("long")
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, size: int) -> tuple[str, int, int]:
         name = uuid.uuid4().hex
-        placed = rows.select(*self.schema.names).withColumn(_BLOCK, self._block()).hint("rebalance", _BLOCK)
+        blocks = 0 if self._by_range() else min(MOST_TEXT_BLOCKS, rows.count() // TEXTS_PER_BLOCK + 1)
+        placed = rows.select(*self.schema.names).withColumn(_BLOCK, self._block(blocks)).hint("rebalance", _BLOCK)
         placed.write.mode("errorifexists").partitionBy(_BLOCK).parquet(f"{self.folder}/part={name}")
-        return name
+        return name, size, blocks
 
     def _read(self) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField("part", StringType()), StructField(_BLOCK, LongType())])
         if not self.parts:
             return self.spark.createDataFrame([], stored)
-        paths = [f"{self.folder}/part={name}" for name, _ in self.parts]
+        paths = [f"{self.folder}/part={part[0]}" for part in self.parts]
         return self.spark.read.schema(stored).option("basePath", self.folder).parquet(*paths)
 
     def read(self) -> DataFrame:
@@ -60,19 +67,22 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in the first column of ``keys``."""
         wanted = keys.select(F.col(keys.columns[0]).alias(self.key)).distinct()
-        blocks = [r[0] for r in wanted.select(self._block()).distinct().limit(MOST_LISTED_BLOCKS + 1).collect()]
-        rows = self._read()
-        if len(blocks) <= MOST_LISTED_BLOCKS:
-            rows = rows.where(F.col(_BLOCK).isin(blocks))
-        return rows.join(wanted, self.key, "left_semi").select(*self.schema.names)
+        found = self.spark.createDataFrame([], self.schema)
+        for blocks in sorted({part[2] for part in self.parts}):
+            rows = replace(self, parts=tuple(part for part in self.parts if part[2] == blocks))._read()
+            if blocks != 1:
+                listed = [r[0] for r in wanted.select(self._block(blocks)).distinct().limit(MOST_LISTED_BLOCKS + 1).collect()]
+                rows = rows.where(F.col(_BLOCK).isin(listed)) if len(listed) <= MOST_LISTED_BLOCKS else rows
+            found = found.unionByName(rows.select(*self.schema.names))
+        return found.join(wanted, self.key, "left_semi").select(*self.schema.names)
 
     def appended(self, rows: DataFrame) -> KeyedTable:
         """The version of the table that also has ``rows``; this version stays readable."""
-        parts = [*self.parts, (self._write(rows), 0)]
+        parts = [*self.parts, self._write(rows, 0)]
         size = 0
         while len(same := [part for part in parts if part[1] == size]) >= PARTS_TO_MERGE:
-            merged = self._write(replace(self, parts=tuple(same))._read())
-            parts = [part for part in parts if part[1] != size] + [(merged, size + 1)]
+            merged = self._write(replace(self, parts=tuple(same)).read(), size + 1)
+            parts = [part for part in parts if part[1] != size] + [merged]
             size += 1
         return replace(self, parts=tuple(parts))
 

@@ -166,6 +166,16 @@ def test_a_repeated_micro_batch_has_no_further_effect(spark):
     assert ledger.published()["n"] == 3
 
 
+def test_keyed_table_finds_text_keys_in_parts_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr("shoplens.sinks.keyed_table.TEXTS_PER_BLOCK", 10)
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), StructType.fromDDL("code string"), "code")
+    for n in (5, 95):
+        table = table.appended(spark.range(n).selectExpr(f"concat('c', {n}, '-', id) as code"))
+    assert [blocks for _, _, blocks in table.parts] == [1, 10]
+    found = table.lookup(spark.createDataFrame([("c5-3",), ("c95-90",), ("c95-1",), ("none",), (None,)], "code string"))
+    assert sorted(r.code for r in found.collect()) == ["c5-3", "c95-1", "c95-90"]
+
+
 def test_keyed_table_reads_only_the_blocks_of_the_keys(spark):
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), StructType.fromDDL("id long, batch long"), "id")
     assert table.lookup(spark.range(5)).count() == 0
@@ -174,7 +184,7 @@ def test_keyed_table_reads_only_the_blocks_of_the_keys(spark):
         ids = spark.range(3).select((F.col("id") * IDS_PER_BLOCK + batch).alias("id"), F.lit(batch).cast("long").alias("batch"))
         table = table.appended(ids)
         first = first or table
-    assert sorted(size for _, size in table.parts) == [0, 1, 1]
+    assert sorted(size for _, size, _ in table.parts) == [0, 1, 1]
     assert table.read().count() == 3 * (PARTS_TO_MERGE * 2 + 1) and first.read().count() == 3
     found = table.lookup(spark.createDataFrame([(IDS_PER_BLOCK + 4,), (5,), (77,), (None,)], "key long"))
     assert sorted((r.id, r.batch) for r in found.collect()) == [(5, 5), (IDS_PER_BLOCK + 4, 4)]
