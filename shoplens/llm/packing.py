@@ -10,6 +10,7 @@ exactly where one, two or three available lengths add up to it, and by best fit
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,7 +30,19 @@ CAPACITY = 2048
 END_ID = 0
 _CACHED_CHUNKS = 400_000
 _CHUNKS_A_CALL = 1000
-_LETTER_THEN_MARK = r"(\pL)([.,;:!?%*$#()])"
+_MARKS = ".,;:!?%*$#()"
+
+
+def _letter_then_mark(tokenizer) -> str:
+    """Pattern of the places between a letter and a punctuation mark where a text may be cut.
+
+    The tokenizer's normaliser turns some letters into a letter and a combining mark,
+    which then belongs to the punctuation after it. No text is cut behind those.
+    """
+    letters = (chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalpha())
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    open_ended = "".join(x for x in letters if not normal(x)[-1:].isalpha())
+    return rf"([^\PL{open_ended}])([{_MARKS}])"
 
 
 class ChunkIds:
@@ -47,6 +60,7 @@ class ChunkIds:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])  # no chunk holds a line break
         self.between = self.tokenizer.token_to_id("\n")
+        self.cut = _letter_then_mark(self.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -68,7 +82,7 @@ class ChunkIds:
         """Ids of all texts end to end, each text closed by ``END_ID``, and the offsets of the texts."""
         if len(self.slots) > _CACHED_CHUNKS:
             self._forget()
-        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), _LETTER_THEN_MARK, r"\1 \2")
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), self.cut, r"\1 \2")
         chunks = pc.ascii_split_whitespace(apart)
         coded = pc.dictionary_encode(chunks.flatten())
         words = coded.dictionary.to_pylist()
