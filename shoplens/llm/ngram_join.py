@@ -4,7 +4,8 @@
    a few band hashes. Documents with the same set are one *class of copies* and go on as one.
 2. Classes that share a band hash are linked to the first class of that band;
    connected classes form a candidate family. Nothing is paired up yet.
-3. The n-gram sets of each family are compared exactly, as a product of
+3. A bitmap of bounded size drops nearly all texts outside these families before any text is shuffled.
+4. The n-gram sets of each family are compared exactly, as a product of
    membership matrices. A large family is cut into blocks, and every pair of
    blocks is one piece of work, so no task holds a whole family and no pair becomes a row.
 """
@@ -27,6 +28,7 @@ SIMILARITY = 0.8
 RECALL = 0.999
 BLOCK_SETS = 2048
 BLOCK_GRAMS = 4_000_000
+FILTER_BITS = 1 << 26
 _FAMILIES_PER_TASK = 1000
 
 
@@ -106,6 +108,29 @@ def _sketcher(bands: int, rows_per_band: int, words_per_gram: int):
     return sketch
 
 
+def _marks(ids: DataFrame, n_ids: int, most_bits: int) -> np.ndarray:
+    """Bitmap with the bit of every ``id`` set: about 16 bits an id, and never more than ``most_bits``."""
+    bits = min(most_bits, 1 << max(16, (16 * n_ids).bit_length()))
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    marked = ids.select((place / 8).cast("int").alias("at"), (place % 8).cast("int").alias("bit"))
+    found = marked.groupBy("at").agg(F.bit_or(F.expr("shiftleft(1, bit)")).cast("short").alias("byte")).toPandas()
+    bitmap = np.zeros(bits // 8, dtype=np.uint8)
+    bitmap[found["at"].to_numpy(np.int64)] = found["byte"].to_numpy(np.uint8)
+    return bitmap
+
+
+def _marked_texts(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """Rows whose id has its bit set: all those marked, and few others while the bitmap is not full."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            yield batch.filter(pa.array((bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1)).select(["id", "text"])
+
+    place = F.pmod(F.xxhash64("id"), F.lit(8 * len(bitmap)))
+    return texts.withColumn("place", place).mapInArrow(keep, "id long, text string")
+
+
 def _set_maker(words_per_gram: int):
     """Arrow function: adds the n-gram set to rows of (rep, copies, family, blocks, text) and drops the text."""
 
@@ -194,6 +219,7 @@ def similar_documents(
     recall: float = RECALL,
     words_per_gram: int = WORDS_PER_GRAM,
     block_sets: int = BLOCK_SETS,
+    filter_bits: int = FILTER_BITS,
 ) -> DataFrame:
     """One row per document: the id, ``class_id``, ``n_links``.
 
@@ -223,7 +249,9 @@ def similar_documents(
     weight = F.greatest(F.count(F.lit(1)) / block_sets, F.sum("n_grams") / BLOCK_GRAMS)
     sizes = materialize(members.groupBy("family").agg(F.ceil(weight).cast("int").alias("blocks")))
     todo = materialize(members.join(sizes, "family").select("rep", "copies", "family", "blocks"))
-    tasks = max(1, todo.count() // _FAMILIES_PER_TASK)
+    n_todo = todo.count()
+    tasks = max(1, n_todo // _FAMILIES_PER_TASK)
+    texts = _marked_texts(texts, _marks(todo.select(F.col("rep").alias("id")), n_todo, filter_bits))
     texts = texts.join(todo, texts["id"] == todo["rep"])
     if _repeats(sketches):
         texts = texts.dropDuplicates(["rep"])
