@@ -15,10 +15,20 @@ from shoplens.operators.identities import customer_identities
 from shoplens.operators.referral_network import referral_network
 from shoplens.plans import people_queries as Q
 from shoplens.plans import people_sql as S
+from shoplens.plans.privacy_jobs import MANIFESTS, run_erase_inactive_customers
+from shoplens.plans.privacy_sql import ERASE_INACTIVE_CUSTOMERS_SQL
+from shoplens.session import output_root
+from shoplens.sinks.manifests import latest_manifest
+from shoplens.sources.raw import RawTables
+from shoplens.sources.shop import build_coupons, build_orders
 from tests.compare import assert_same_rows
 from tests.conftest import RAW_TABLES, data_root
 
-CASES = [(Q.run_customer_identities, S.CUSTOMER_IDENTITIES_SQL), (Q.run_referral_network, S.REFERRAL_NETWORK_SQL)]
+CASES = [
+    (Q.run_customer_identities, S.CUSTOMER_IDENTITIES_SQL),
+    (Q.run_referral_network, S.REFERRAL_NETWORK_SQL),
+    (run_erase_inactive_customers, ERASE_INACTIVE_CUSTOMERS_SQL),
+]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -88,3 +98,27 @@ def test_network_equals_a_plain_search(spark, seed):
         worth = [sum(names.index(c) for c in part) for part in (direct, further)]
         expected.add((user, len(direct), len(further), D(worth[0]), D(worth[1])))
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_erased_tables_keep_customers_apart(spark, small_dir):
+    changed = {(r.table_name, r.field): r.changed_rows for r in run_erase_inactive_customers(spark, small_dir).collect()}
+    folders = latest_manifest(spark, f"{output_root(spark)}/{MANIFESTS}")[1]
+    raw, new = RawTables(spark, small_dir), {name: spark.read.parquet(path) for name, path in folders.items()}
+    for name, table in new.items():
+        before, after = getattr(raw, name), table
+        assert after.schema.names == before.schema.names and after.count() == before.count()
+    before = {r.order_id: r for r in build_orders(raw.shop_posts, raw.shop_postmeta).collect()}
+    after = {r.order_id: r for r in build_orders(raw.shop_posts, new["shop_postmeta"]).collect()}
+    pairs = {((before[i].billing_email or "").lower(), (after[i].billing_email or "").lower()) for i in before}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})  # one stand-in for each email
+    erased = {a for a, b in pairs if a != b}
+    assert erased and changed["shop_postmeta", "_billing_email"] >= len(erased)
+    assert all(before[i].total == after[i].total for i in before)
+    left = [v.lower() for table in new.values() for r in table.collect() for v in r if isinstance(v, str)]
+    assert not erased & set(left)
+    lists = [
+        {r.coupon_id: r.allowed_emails for r in build_coupons(raw.shop_posts, meta).collect()}
+        for meta in (raw.shop_postmeta, new["shop_postmeta"])
+    ]
+    assert {i: len(x) for i, x in lists[0].items()} == {i: len(x) for i, x in lists[1].items()}
+    assert not erased & {e.lower() for x in lists[1].values() for e in x}
