@@ -104,7 +104,12 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies; all columns stay as they are."""
+    """``docs`` without the copies; all columns stay as they are.
+
+    Of each text, the rows with the largest id stay. Nulls count as empty texts. An id may stand on rows of several
+    texts: each text is decided by itself.
+    """
     found = exact_duplicates(docs, id_col, text_col)
-    dropped = materialize(found.filter(~F.col("kept")).select(F.col(id_col).alias("_dropped")))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    dropped = materialize(found.filter(~F.col("kept")).select(F.col(id_col).alias("_dropped"), F.col("text_sha256").alias("_sha256")))
+    same_text = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256) == dropped["_sha256"]
+    return docs.join(dropped, (docs[id_col] == dropped["_dropped"]) & same_text, "left_anti")
