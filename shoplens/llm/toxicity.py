@@ -26,6 +26,7 @@ MAX_TERMS = 512
 LEAST_EVIDENCE = 30.0  # log-likelihood ratio that a word needs to become a feature
 NEIGHBOURS = 25
 _BLOCK = 64
+_BATCH_BYTES = 1 << 20
 _CONSTANT = 1.0
 
 
@@ -104,7 +105,7 @@ def _word_counts(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.n
 
 
 def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", _BATCH_BYTES):
         rows, terms, counts = _word_counts(batch.column("text"))
         rows = pa.array(rows)
         yield pa.RecordBatch.from_arrays(
@@ -116,7 +117,7 @@ def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _term_documents(terms: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, docs = np.zeros(len(terms), np.int64), 0
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
             _, found, _ = _word_counts(batch.column("text"), terms)
             total += np.bincount(found, minlength=len(terms))
             docs += batch.num_rows
@@ -210,7 +211,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
         for column in columns:
             found = []
             whole = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
-            for batch in small_batches(iter([whole]), "text"):
+            for batch in small_batches(iter([whole]), "text", _BATCH_BYTES):
                 rows, terms, counts = _word_counts(batch.column("text"), model.terms)
                 first = np.searchsorted(rows, np.arange(batch.num_rows + 1))
                 for begin, end in zip(first[:-1], first[1:]):
