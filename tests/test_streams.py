@@ -18,7 +18,7 @@ from shoplens.sources.raw import RAW_SCHEMAS
 from shoplens.streaming.batches import StreamLedger
 from shoplens.streaming.revenue import read_daily_revenue, run_revenue_stream
 from shoplens.streaming.rewards import read_ledger, run_reward_stream
-from shoplens.streaming.throttle import accepted_visits, run_throttle_stream
+from shoplens.streaming.throttle import USER_GROUPS, accepted_visits, run_throttle_stream
 
 UTC = dt.timezone.utc
 
@@ -54,6 +54,20 @@ def test_throttle_stream_equals_batch_across_a_restart(spark):
     assert streamed == batch
 
 
+def test_throttle_stream_keeps_the_timers_of_many_users_together(spark):
+    base = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    run = tempfile.mkdtemp(prefix="stream-")
+    users = range(3 * USER_GROUPS)
+    for hour in (0, 11, 13):
+        rows = [(1000 * hour + u, u, base + dt.timedelta(hours=hour), "/account", False) for u in users]
+        _land(spark.createDataFrame(rows, RAW_SCHEMAS["account_visits"]), run + "/landing")
+        query = run_throttle_stream(spark, run + "/landing", run + "/out", run + "/ck")
+        stored = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        assert 0 < max(stored) <= USER_GROUPS
+    found = {r.visit_id for r in accepted_visits(spark, run + "/out").collect()}
+    assert found == {1000 * hour + u for hour in (0, 13) for u in users}
+
+
 def test_late_visit_after_an_accepted_failed_lookup_is_suppressed(spark):
     base = dt.datetime(2024, 7, 1, tzinfo=UTC)
     run = tempfile.mkdtemp(prefix="stream-")
