@@ -68,12 +68,17 @@ def test_month_partitions_are_pruned(spark, sf_dir):
     from shoplens.plans.customer_queries import DEFAULT_PERIODS
     from shoplens.session import output_root
 
-    run_build_orders(spark, sf_dir)
     root = output_root(spark) + "/orders"
     jvm = spark.sparkContext._jvm
     fs_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    version = sorted(str(s.getPath()) for s in fs.listStatus(fs_path))[-1]
+
+    def versions():
+        return {str(s.getPath()) for s in fs.listStatus(fs_path)} if fs.exists(fs_path) else set()
+
+    before = versions()
+    run_build_orders(spark, sf_dir)
+    (version,) = versions() - before
     typed = spark.read.parquet(version)
     from_typed = key_metrics(period_summary(qualifying_orders(typed), DEFAULT_PERIODS))
     text = plan_text(from_typed)
